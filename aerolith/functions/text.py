@@ -33,8 +33,8 @@ def _single_json_value(text: Column) -> Column:
     # Wrapping the text in brackets makes trailing content a syntax error,
     # and an extra top-level value shows up as a second array element.
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return wrapped.isNotNull() & F.variant_get(wrapped, "$[1]").isNull() & (
-        F.variant_get(wrapped, "$[0]").isNotNull()
+    return wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() & (
+        F.variant_get(wrapped, "$[0]", "variant").isNotNull()
     )
 
 
@@ -65,7 +65,7 @@ def country_key(weather_json: ColumnOrName, no_country: str = NO_COUNTRY) -> Col
     ``sys`` has no ``country``; NULL when ``sys.country`` is JSON null.
     """
     parsed = F.try_parse_json(_col(weather_json))
-    country = F.variant_get(parsed, "$.sys.country")
+    country = F.variant_get(parsed, "$.sys.country", "variant")
     return (
         F.when(country.isNull(), F.lit(no_country))
         .when(F.is_variant_null(country), F.lit(None).cast("string"))
