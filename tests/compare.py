@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -30,8 +31,11 @@ def _norm(v):
         return v
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        t = pd.Timestamp(v)
+        return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
