@@ -46,14 +46,16 @@ def parse_envelope(text: Column) -> Column:
     return F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
 
 
-def parsed_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parsed_records(records: DataFrame, keep: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
     """Distinct records with decoded ``key``, ``value`` text and ``env``.
 
     ``env`` is NULL unless the value is a single well-formed JSON object.
-    ``keep`` names extra record columns to carry along.
+    ``keep`` names extra record columns to carry along; ``dedupe=False``
+    skips the position de-duplication for input that is already distinct.
     """
     cols = ["key", "value", "timestamp", *keep]
-    base = distinct_records(records).select(
+    source = distinct_records(records) if dedupe else records
+    base = source.select(
         *[c for c in cols if c not in ("key", "value")],
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
@@ -109,13 +111,13 @@ def records_to_observations(records: DataFrame) -> DataFrame:
     return flatten_envelopes(parsed_records(records))
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
+def rejected_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records that give no observation row, with the reason.
 
     ``not_json``: value NULL, empty, not standard JSON or not an object.
     ``no_items``: pollution or its list missing, NULL, not an array or empty.
     """
-    parsed = parsed_records(records, keep=("topic", "partition", "offset"))
+    parsed = parsed_records(records, keep=("topic", "partition", "offset"), dedupe=dedupe)
     n_items = F.size(F.col("env.pollution.list"))
     reason = (
         F.when(F.col("env").isNull(), F.lit("not_json"))

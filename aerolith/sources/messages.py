@@ -35,4 +35,20 @@ def read_record_stream(spark: SparkSession, source: str = "parquet", path: str |
     reader = spark.readStream.format(source).schema(RECORD_SCHEMA).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
+    return reader.load(stream_path(spark, path))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source accepts.
+
+    File sources watch folders or glob patterns; a single data file is
+    turned into a one-file glob so it can be replayed as a stream.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
