@@ -172,38 +172,48 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]] = CORRELATION_P
     and group; ``pearson`` is NULL with fewer than two rows or a constant
     column. ``with_count`` names a column holding the rows used.
 
-    All pairs come from one scan and one partial aggregation; the centred
-    sums are merged with Spark's numerically stable co-moment updates.
+    Each row is unpivoted into one ``(pair, x, y)`` entry per pair inside the
+    scan's code-generated pipeline and summed by a map-side partial
+    aggregate, so a task ships one row per pair and group, whatever the data
+    size. The centred sums merge with Spark's numerically stable co-moment
+    updates.
     """
-    cols = sorted({c for pair in pairs for c in pair})
-    if nulls == "zero":
-        src = df.select(*group_cols, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    elif nulls == "pairwise":
-        src = df.select(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
-    else:
+    if nulls not in ("zero", "pairwise"):
         raise ValueError(f"nulls must be 'zero' or 'pairwise', not {nulls!r}")
 
-    aggs: list[Column] = []
-    for i, (w, p) in enumerate(pairs):
-        aggs += [
-            F.regr_sxy(F.col(p), F.col(w)).alias(f"sxy{i}"),
-            F.regr_sxx(F.col(p), F.col(w)).alias(f"sxx{i}"),
-            F.regr_syy(F.col(p), F.col(w)).alias(f"syy{i}"),
-            F.regr_count(F.col(p), F.col(w)).alias(f"n{i}"),
-        ]
-    stats = src.groupBy(*group_cols).agg(*aggs) if group_cols else src.agg(*aggs)
-
-    def pair_struct(i: int, w: str, p: str) -> Column:
-        n = F.col(f"n{i}")
-        r = F.when(n >= 2, safe_pearson(F.col(f"sxy{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}")))
-        fields = [F.lit(w).alias("weatherFactor"), F.lit(p).alias("pollutionFactor")]
+    def value(c: str) -> str:
+        v = f"CAST(`{c}` AS DOUBLE)"
+        return f"coalesce({v}, 0D)" if nulls == "zero" else v
+
+    # Built as one SQL expression: a single call to the JVM however many pairs.
+    entries = F.expr("inline(array({}))".format(", ".join(
+        f"named_struct('weatherFactor', '{w}', 'pollutionFactor', '{p}', 'x', {value(w)}, 'y', {value(p)})"
+        for w, p in pairs
+    )))
+    long = df.select(*group_cols, entries)
+    keys = [*group_cols, "weatherFactor", "pollutionFactor"]
+    stats = long.groupBy(*keys).agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"),
+    )
+    pearson = F.when(F.col("n") >= 2, safe_pearson(F.col("sxy"), F.col("sxx"), F.col("syy"))).cast("double")
+    out = [*keys]
+    if with_count:
+        out.append(F.col("n").alias(with_count))
+    out.append(pearson.alias("pearson"))
+    result = stats.select(*out)
+    if not group_cols:
+        # An empty input still yields one row per pair, with NULL coefficients.
+        names = df.sparkSession.range(1).select(F.expr("inline(array({}))".format(", ".join(
+            f"named_struct('weatherFactor', '{w}', 'pollutionFactor', '{p}')" for w, p in pairs
+        ))))
+        filled = names.join(result, ["weatherFactor", "pollutionFactor"], "left")
         if with_count:
-            fields.append(n.alias(with_count))
-        fields.append(r.cast("double").alias("pearson"))
-        return F.struct(*fields)
-
-    rows = F.inline(F.array(*[pair_struct(i, w, p) for i, (w, p) in enumerate(pairs)]))
-    return stats.select(*group_cols, rows)
+            filled = filled.withColumn(with_count, F.coalesce(F.col(with_count), F.lit(0)).cast("bigint"))
+        result = filled.select("weatherFactor", "pollutionFactor", *([with_count] if with_count else []), "pearson")
+    return result
 
 
 def correlation_grid(corr: DataFrame) -> DataFrame:
