@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -22,34 +21,35 @@ def round_half_away(c: ColumnOrName, digits: int = 1) -> Column:
     return F.round(_col(c), digits) + F.lit(0.0)
 
 
-def exact_mean(c: ColumnOrName, digits: int | None = 1, scale: int = 6) -> Column:
-    """Aggregate: mean of the non-NULL values, exact, optionally rounded.
+def exact_mean_sql(column: str, digits: int | None = 1, scale: int = 6) -> str:
+    """SQL text of :func:`exact_mean` for a column name."""
+    x = f"`{column}`"
+    units = f"try_cast(round({x} * {float(10 ** scale)}D) AS DECIMAL(38, 0))"
+    total = f"sum(CASE WHEN NOT isnan({x}) THEN {units} END)"
+    n = f"CAST(count({x}) AS DECIMAL(38, 0))"
+    if digits is None:
+        value = f"CAST({total} / {n} AS DOUBLE) / {float(10 ** scale)}D"
+    else:
+        quotient = f"(abs({total}) * {2 * 10 ** digits} + {n} * {10 ** scale}) div ({n} * {2 * 10 ** scale})"
+        value = f"signum({total}) * CAST({quotient} AS DOUBLE) / {float(10 ** digits)}D + 0.0D"
+    return (
+        f"CASE WHEN count({x}) = 0 THEN CAST(NULL AS DOUBLE) "
+        f"WHEN sum(CAST(isnan({x}) AS INT)) > 0 THEN CAST('NaN' AS DOUBLE) "
+        f"ELSE {value} END"
+    )
+
+
+def exact_mean(c: str, digits: int | None = 1, scale: int = 6) -> Column:
+    """Aggregate: mean of the non-NULL values of column ``c``, exact, optionally rounded.
 
     Values are taken as decimals with ``scale`` places (their shortest decimal
     form for measurements with at most that many places) and summed as
     integers, so the mean does not depend on summation order. With ``digits``
     the mean is rounded half away from zero using integer division only, so a
     mean lying exactly on a half is never misrounded. NULL when the group has
-    no value; NaN when any value is NaN.
+    no value; NaN when any value is NaN. Built as one SQL expression.
     """
-    x = _col(c)
-    units = F.round(x * F.lit(float(10**scale))).try_cast(T.DecimalType(38, 0))
-    total = F.sum(F.when(~F.isnan(x), units))
-    n = F.count(x)
-    n_dec = n.cast(T.DecimalType(38, 0))
-    if digits is None:
-        value = (total / n_dec).cast(T.DoubleType()) / F.lit(float(10**scale))
-    else:
-        numerator = F.abs(total) * F.lit(2 * 10**digits) + n_dec * F.lit(10**scale)
-        denominator = n_dec * F.lit(2 * 10**scale)
-        quotient = F.call_function("div", numerator, denominator)
-        value = F.signum(total) * quotient.cast(T.DoubleType()) / F.lit(float(10**digits)) + F.lit(0.0)
-    has_nan = F.sum(F.isnan(x).cast("int")) > 0
-    return (
-        F.when(n == 0, F.lit(None).cast(T.DoubleType()))
-        .when(has_nan, F.lit(float("nan")))
-        .otherwise(value)
-    )
+    return F.expr(exact_mean_sql(c, digits, scale))
 
 
 def safe_pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
@@ -67,7 +67,7 @@ def decimal_text_to_double(c: ColumnOrName) -> Column:
     than an error, whatever the ANSI setting.
     """
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast(T.DoubleType()))
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,

@@ -52,7 +52,7 @@ def aqi_examples(records: DataFrame) -> DataFrame:
     return ex.withColumn("holdout", bucket == 0)
 
 
-def aqi_classifier(records: DataFrame, trees: int = 40, depth: int = 8, seed: int = 7) -> DataFrame:
+def aqi_classifier(records: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> DataFrame:
     """Train on the training records and score every held-out item.
 
     Missing feature values are filled with the training medians. Returns the
@@ -93,7 +93,7 @@ def profile_clusters(obs: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
         Imputer(inputCols=feats, outputCols=filled, strategy="mean"),
         VectorAssembler(inputCols=filled, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
+        KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", initSteps=2, maxIter=20, tol=1e-4),
     ])
     model = pipeline.fit(prof)
     return model.transform(prof).select("Lat", "Lon", "readings", F.col("cluster").cast("int").alias("cluster"), *feats)

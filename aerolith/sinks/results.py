@@ -1,6 +1,6 @@
 """Publishing the four analysis results as tables.
 
-All four results are computed from one snapshot of the inputs and staged
+All four results are computed from one snapshot of the inputs and cached
 before any published table is touched; then each table is replaced in turn.
 Parquet tables are replaced with ``mode('overwrite')``; database tables
 with a truncating overwrite, which keeps their definition (columns, types,
@@ -10,40 +10,25 @@ appended.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
 def replace_tables(spark: SparkSession, results: dict[str, DataFrame], location: str,
                    fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
-    """Stage every result, then replace each published table with it.
+    """Compute every result, then replace each published table with it.
 
     ``fmt='jdbc'``: ``location`` is the JDBC URL and ``options`` carries the
     connection properties (user, password, driver). Otherwise ``location`` is
     a folder holding one data set per table. Returns ``table_name, rows`` as
     read back from the published tables.
     """
-    staging = f"{location.rstrip('/')}/_staging/run-{uuid.uuid4().hex}" if fmt != "jdbc" else None
-    if fmt == "jdbc":
-        # Results are small (top-k lists, 37 pairs, map cells); cache them so
-        # every table is computed before the first truncate.
-        staged = {name: df.cache() for name, df in results.items()}
-        for df in staged.values():
-            df.count()
-    else:
-        staged = {}
-        for name, df in results.items():
-            df.write.mode("overwrite").parquet(f"{staging}/{name}")
-        for name in results:
-            staged[name] = spark.read.parquet(f"{staging}/{name}")
+    # Results are small (top-k lists, 37 pairs, map cells). All of them are
+    # computed and cached before the first table is replaced; a lost cached
+    # block is recomputed from the same input file listing.
+    staged = {name: df.cache() for name, df in results.items()}
+    for df in staged.values():
+        df.count()
 
     counts = []
     for name, df in staged.items():
@@ -56,11 +41,8 @@ def replace_tables(spark: SparkSession, results: dict[str, DataFrame], location:
             df.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
             back = spark.read.format(fmt).load(target)
         counts.append(back.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
-    if staging:
-        _delete(spark, staging)
-    else:
-        for df in staged.values():
-            df.unpersist()
+    for df in staged.values():
+        df.unpersist()
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
