@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from aerolith.config import POLLUTANTS
 from aerolith.functions.time import day_of_unix_seconds
-from aerolith.operators.records import parsed_records
+from aerolith.operators.records import explode_items, parsed_records
 
 AQI_FEATURES = ("temperature", "pressure", "humidity", "visibility", "wind_speed", "cloudiness",
                 "lat", "lon", "month", "hour")
@@ -30,8 +30,8 @@ def aqi_examples(records: DataFrame) -> DataFrame:
     position, so the split is the same on every run and every cluster.
     """
     parsed = parsed_records(records, keep=("topic", "partition", "offset"))
-    items = parsed.select("topic", "partition", "offset", "env",
-                          F.posexplode(F.col("env.pollution.list")).alias("item_no", "item"))
+    items = explode_items(parsed, "env.pollution.list", "topic", "partition", "offset", "env",
+                          pos="item_no", item="item")
     w = F.col("env.weather")
     dt = F.col("item.dt")
     ex = items.select(

@@ -27,9 +27,14 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record position (topic, partition, offset).
 
-    A replayed delivery repeats a record at the same position; it counts once.
+    A replayed delivery repeats a record at the same position; it counts
+    once. A record stored at a position never changes, so replays are
+    identical rows and a distinct over the record columns removes them with
+    a hash aggregation (no sort of the payloads).
     """
-    return records.dropDuplicates(list(RECORD_KEY))
+    cols = [c for c in ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+            if c in records.columns]
+    return records.select(*cols).distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -65,15 +70,23 @@ def parsed_records(records: DataFrame, keep: tuple[str, ...] = (), dedupe: bool
     )
 
 
+def explode_items(parsed: DataFrame, array_path: str, *cols: str, pos: str = "_pos", item: str = "item") -> DataFrame:
+    """One row per element of the array at ``array_path``; none for empty or NULL arrays.
+
+    Written as an outer explode followed by a filter on the generated
+    position: an inner explode makes Spark infer a size filter below the
+    parse, which would parse every message twice.
+    """
+    exploded = parsed.select(*cols, F.posexplode_outer(F.col(array_path)).alias(pos, item))
+    return exploded.where(F.col(pos).isNotNull())
+
+
 def flatten_envelopes(parsed: DataFrame) -> DataFrame:
     """One observation row per pollution item, 27 columns in table order.
 
     Messages whose list is empty, missing or NULL give no rows.
     """
-    items = parsed.select(
-        "timestamp", "key", "env",
-        F.explode(F.col("env.pollution.list")).alias("item"),
-    )
+    items = explode_items(parsed, "env.pollution.list", "timestamp", "key", "env")
     w = F.col("env.weather")
     return items.select(
         F.col("timestamp"),
@@ -123,9 +136,11 @@ def rejected_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(F.col("env").isNull(), F.lit("not_json"))
         .when(F.col("env.pollution.list").isNull() | (n_items == 0), F.lit("no_items"))
     )
-    return parsed.select(
-        "topic", "partition", "offset", "key", "value", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    # The one-row inline keeps the filter on ``reason`` above the parse, so
+    # Spark does not push it down and parse every message a second time.
+    row = F.struct(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value"),
+                   reason.alias("reason"))
+    return parsed.select(F.inline(F.array(row))).where(F.col("reason").isNotNull())
 
 
 def replayed_records(records: DataFrame) -> DataFrame:
@@ -164,14 +179,15 @@ def late_messages(records: DataFrame, late_after_s: int = 3600) -> DataFrame:
     parsed = parsed_records(records)
     latest_dt = F.array_max(F.transform(F.col("env.pollution.list"), lambda i: i["dt"]))
     lateness = floor_unix_seconds("timestamp") - latest_dt
-    per_record = parsed.select("key", lateness.alias("lateness_s")).where(
-        F.col("lateness_s").isNotNull()
-    )
-    return per_record.groupBy("key").agg(
-        F.count(F.lit(1)).alias("records"),
+    # Counting non-NULL values instead of filtering keeps the parse in one
+    # projection (a filter would be pushed below it and parse again).
+    per_record = parsed.select("key", lateness.alias("lateness_s"))
+    out = per_record.groupBy("key").agg(
+        F.count("lateness_s").alias("records"),
         F.count_if(F.col("lateness_s") > late_after_s).alias("late"),
         F.max("lateness_s").alias("max_lateness_s"),
     )
+    return out.where(F.col("records") > 0)
 
 
 def partition_key_skew(records: DataFrame) -> DataFrame:
@@ -195,7 +211,7 @@ def partition_key_skew(records: DataFrame) -> DataFrame:
 def items_by_key_and_aqi(records: DataFrame) -> DataFrame:
     """Pollution items per (key, air-quality index)."""
     parsed = parsed_records(records)
-    items = parsed.select("key", F.explode(F.col("env.pollution.list")).alias("item"))
+    items = explode_items(parsed, "env.pollution.list", "key")
     return items.groupBy("key", F.col("item.main.aqi").alias("aqi")).agg(
         F.count(F.lit(1)).alias("items")
     )
@@ -204,10 +220,7 @@ def items_by_key_and_aqi(records: DataFrame) -> DataFrame:
 def weather_condition_counts(records: DataFrame) -> DataFrame:
     """Every reported weather condition, with record and first-position counts."""
     parsed = parsed_records(records, keep=("topic", "partition", "offset"))
-    conds = parsed.select(
-        "topic", "partition", "offset",
-        F.posexplode(F.col("env.weather.weather")).alias("pos", "c"),
-    ).select(
+    conds = explode_items(parsed, "env.weather.weather", "topic", "partition", "offset", pos="pos", item="c").select(
         "topic", "partition", "offset", "pos",
         F.col("c.id").alias("condition_id"),
         F.col("c.main").alias("main"),
