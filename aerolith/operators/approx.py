@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.operators.broadcast import bounded_broadcast
 
 
 def pm10_quantiles(kept: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99),
@@ -42,8 +41,10 @@ def distinct_locations(obs: DataFrame, rsd: float = 0.01, exact_below: int = 100
         F.approx_count_distinct(F.xxhash64("Lat", "Lon"), rsd).alias("estimate"),
     )
     small = est.where(F.col("estimate") < exact_below * margin).select("country")
+    # The small-country list is only known at run time; adaptive execution
+    # broadcasts it once its measured size is below the broadcast threshold.
     exact = (
-        rows.join(bounded_broadcast(small), "country", "left_semi")
+        rows.join(small, "country", "left_semi")
         .groupBy("country", "Lat", "Lon").agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("country").agg(F.count(F.lit(1)).alias("exact"))
     )

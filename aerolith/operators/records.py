@@ -130,7 +130,11 @@ def rejected_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
     ``not_json``: value NULL, empty, not standard JSON or not an object.
     ``no_items``: pollution or its list missing, NULL, not an array or empty.
     """
-    parsed = parsed_records(records, keep=("topic", "partition", "offset"), dedupe=dedupe)
+    return reject_reasons(parsed_records(records, keep=("topic", "partition", "offset"), dedupe=dedupe))
+
+
+def reject_reasons(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of already parsed records (with their position columns)."""
     n_items = F.size(F.col("env.pollution.list"))
     reason = (
         F.when(F.col("env").isNull(), F.lit("not_json"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolith.operators.records import distinct_records, flatten_envelopes, parsed_records, rejected_records
+from aerolith.operators.records import distinct_records, flatten_envelopes, parsed_records, reject_reasons
 from aerolith.schemas import OBSERVATION_SCHEMA, RECORD_KEY
 from aerolith.streaming.storage import batch_ids, read_all, read_batches, write_batch
 
@@ -44,10 +44,31 @@ RANGE_SCHEMA = T.StructType([
 ])
 
 
+class Batch:
+    """The new records of one micro-batch, with their parse shared by consumers."""
+
+    def __init__(self, records: DataFrame):
+        self.records = records
+        self._parsed: DataFrame | None = None
+
+    @property
+    def parsed(self) -> DataFrame:
+        """Decoded and parsed records (``key``, ``value``, ``env`` and position), cached."""
+        if self._parsed is None:
+            self._parsed = parsed_records(self.records, keep=RECORD_KEY, dedupe=False).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+        return self._parsed
+
+    def release(self) -> None:
+        if self._parsed is not None:
+            self._parsed.unpersist()
+
+
 class BatchConsumer:
     """Something that turns a batch of new records into a versioned table."""
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
+    def consume(self, batch: Batch, batch_id: int) -> None:
         raise NotImplementedError
 
 
@@ -89,8 +110,8 @@ class ObservationTable(BatchConsumer):
     def __init__(self, path: str):
         self.path = path
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
-        write_batch(flatten_envelopes(parsed_records(records, dedupe=False)), self.path, batch_id)
+    def consume(self, batch: Batch, batch_id: int) -> None:
+        write_batch(flatten_envelopes(batch.parsed), self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, self.path, OBSERVATION_SCHEMA)
@@ -108,8 +129,8 @@ class QuarantineTable(BatchConsumer):
     def __init__(self, path: str):
         self.path = path
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
-        write_batch(rejected_records(records, dedupe=False), self.path, batch_id)
+    def consume(self, batch: Batch, batch_id: int) -> None:
+        write_batch(reject_reasons(batch.parsed), self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, self.path, self.SCHEMA)
@@ -118,7 +139,7 @@ class QuarantineTable(BatchConsumer):
 class RunningAggregate(BatchConsumer):
     """A mergeable aggregate kept current across micro-batches.
 
-    ``partial`` maps new records to rows of ``keys`` plus value columns;
+    ``partial`` maps a :class:`Batch` to rows of ``keys`` plus value columns;
     ``merge`` names how each value column combines ('sum', 'min' or 'max').
     The state after batch n is the previous state merged with the batch's
     partial aggregate, written as its own version.
@@ -133,10 +154,10 @@ class RunningAggregate(BatchConsumer):
         self.partial = partial
         self.schema = schema
 
-    def consume(self, records: DataFrame, batch_id: int) -> None:
-        spark = records.sparkSession
+    def consume(self, batch: Batch, batch_id: int) -> None:
+        spark = batch.records.sparkSession
         earlier = [i for i in batch_ids(spark, self.path) if i < batch_id]
-        current = self.partial(records).select(*self.keys, *self.merge)
+        current = self.partial(batch).select(*self.keys, *self.merge)
         if earlier:
             prev = read_batches(spark, self.path, [earlier[-1]], self.schema)
             current = prev.select(*self.keys, *self.merge).unionByName(current)
@@ -162,11 +183,13 @@ class RecordIngest:
         records = distinct_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fresh = self.ledger.new_records(spark, records, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+            batch = Batch(fresh)
             try:
                 for consumer in self.consumers:
-                    consumer.consume(fresh, batch_id)
+                    consumer.consume(batch, batch_id)
                 self.ledger.record(fresh, batch_id)
             finally:
+                batch.release()
                 fresh.unpersist()
         finally:
             records.unpersist()
