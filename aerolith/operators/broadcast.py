@@ -1,7 +1,10 @@
 """Size-checked broadcast of lookup tables.
 
-A lookup is broadcast only after counting it: past the bound the join is
-left to the planner, which shuffles both sides on the join key.
+A lookup read from storage is broadcast only after counting it: past the
+bound the join is left to the planner, which shuffles both sides on the join
+key. Tables derived from the data (aggregates) are not counted, which would
+cost an extra pass; their joins carry no hint, and adaptive execution
+broadcasts them only after measuring their shuffle output.
 """
 
 from __future__ import annotations
