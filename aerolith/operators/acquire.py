@@ -72,6 +72,22 @@ def fetch_replies(points: DataFrame, transport: Transport, min_interval_s: float
     return points.select("sweep_id", "lat", "lon").mapInPandas(fetch, REPLY_SCHEMA)
 
 
+def fetch_locations(points: DataFrame, transport: Transport) -> DataFrame:
+    """Reverse-geocode reply text (``location_json``) for every grid point."""
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for sweep_id, lat, lon in zip(pdf["sweep_id"], pdf["lat"], pdf["lon"]):
+                body, err = _call(transport, "reverse", float(lat), float(lon))
+                out.append((sweep_id, lat, lon, body, err))
+            yield pd.DataFrame(out, columns=["sweep_id", "lat", "lon", "location_json", "error"])
+
+    return points.select("sweep_id", "lat", "lon").mapInPandas(
+        fetch, "sweep_id bigint, lat double, lon double, location_json string, error string"
+    )
+
+
 def materialize_replies(replies: DataFrame, path: str) -> DataFrame:
     """Write fetched replies once and read them back for publishing and summaries."""
     replies.write.mode("overwrite").parquet(path)

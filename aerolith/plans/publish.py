@@ -36,3 +36,21 @@ def refresh_result_tables(spark: SparkSession, data_dir: str, location: str | No
     """
     target = location or job_dir(spark, "published")
     return replace_tables(spark, analysis_results(spark, data_dir), target, fmt, options)
+
+
+def ranked_capitals(spark: SparkSession, location: str, fmt: str = "parquet",
+                    options: dict[str, str] | None = None) -> DataFrame:
+    """The published capital ranking read back in full, highest NO2 first."""
+    from aerolith.sources.tables import read_result_table
+
+    table = read_result_table(spark, location, "CapitalPollution", fmt, options)
+    return table.orderBy(F.col("NO2").desc_nulls_last(), F.col("capital").asc_nulls_last())
+
+
+def ranked_countries(spark: SparkSession, location: str, fmt: str = "parquet",
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """The published country ranking read back in full, highest PM10 first."""
+    from aerolith.sources.tables import read_result_table
+
+    table = read_result_table(spark, location, "HighPollution", fmt, options)
+    return table.orderBy(F.col("PM10").desc_nulls_last(), F.col("country").asc_nulls_last())
