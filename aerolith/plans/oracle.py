@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one file per job under ``sql/``.
+"""DuckDB statements of what the jobs return, one file per job under ``sql/``.
 
 Each file states, over views named after the stored tables, what the job of
 the same name returns. Tests run both and compare the rows.

@@ -44,7 +44,7 @@ class IngestTables:
 
 def ingest_root(spark: SparkSession, source: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, "stream-ingest", tag)
+    return job_dir(spark, "stream-ingest-v1", tag)
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str | None = None,

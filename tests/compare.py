@@ -1,4 +1,4 @@
-"""Row-set comparison between a Spark result and DuckDB reference SQL."""
+"""Row-set comparison between a Spark result and a DuckDB statement."""
 
 from __future__ import annotations
 
