@@ -23,6 +23,7 @@ SQL_JOBS = {
     "pm10_anomalies_zscore": statistics,
     "correlations_by_country": statistics,
     "missing_pm10_imputation": statistics,
+    "hotspot_regions": spatial,
 }
 
 
