@@ -3,10 +3,9 @@
 ``RecordIngest`` is a ``foreachBatch`` function. For every micro-batch it
 
 1. keeps one record per position (topic, partition, offset);
-2. drops records already landed by an earlier batch: each batch leaves the
-   offsets it landed in a ledger plus one offset range per topic partition,
-   and only records falling inside an earlier range are checked against the
-   ledger, reading just the batches whose ranges they hit;
+2. drops records already landed by an earlier batch: the ledger keeps the
+   landed offsets of every topic partition as runs of consecutive offsets,
+   and a record inside a run is a replay;
 3. hands the new records to its consumers (observation table, quarantine,
    incremental aggregates), each writing ``<path>/batch_id=<n>``;
 4. writes the ledger last.
@@ -25,22 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from aerolith.operators.records import distinct_records, flatten_envelopes, parsed_records, reject_reasons
 from aerolith.schemas import OBSERVATION_SCHEMA, RECORD_KEY
 from aerolith.streaming.storage import batch_ids, read_all, read_batches, write_batch
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-])
-RANGE_SCHEMA = T.StructType([
+INTERVAL_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("lo", T.LongType()),
     T.StructField("hi", T.LongType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 
@@ -73,35 +67,54 @@ class BatchConsumer:
 
 
 class RecordLedger:
-    """Offsets landed so far, kept as one folder per batch."""
+    """Offsets landed so far, as maximal runs of consecutive offsets.
+
+    Within a topic partition the landed offsets are kept as intervals
+    ``[lo, hi]`` with every offset inside landed, so the summary is exact and
+    only as large as the number of gaps. After each batch a new version is
+    written: the previous intervals merged with the batch's own runs.
+    """
 
     def __init__(self, root: str):
-        self.keys = f"{root}/ledger/offsets"
-        self.ranges = f"{root}/ledger/ranges"
+        self.path = f"{root}/ledger/intervals"
+
+    def _previous(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        earlier = [i for i in batch_ids(spark, self.path) if i < batch_id]
+        return read_batches(spark, self.path, earlier[-1:], INTERVAL_SCHEMA) if earlier else None
 
     def new_records(self, spark: SparkSession, records: DataFrame, batch_id: int) -> DataFrame:
-        earlier = [i for i in batch_ids(spark, self.ranges) if i < batch_id]
-        if not earlier:
+        landed = self._previous(spark, batch_id)
+        if landed is None:
             return records
-        ranges = read_batches(spark, self.ranges, earlier, RANGE_SCHEMA)
-        keys = records.select(*RECORD_KEY)
-        hits = keys.join(F.broadcast(ranges), ["topic", "partition"]).where(
-            F.col("offset").between(F.col("lo"), F.col("hi"))
+        inside = (
+            (records["topic"] == landed["topic"]) & (records["partition"] == landed["partition"])
+            & records["offset"].between(landed["lo"], landed["hi"])
         )
-        hit_batches = sorted({r.batch for r in hits.select("batch").distinct().collect()})
-        if not hit_batches:
-            return records
-        landed = read_batches(spark, self.keys, hit_batches, LEDGER_SCHEMA)
-        seen = hits.select(*RECORD_KEY).join(landed, list(RECORD_KEY), "left_semi")
-        return records.join(seen, list(RECORD_KEY), "left_anti")
+        return records.join(landed, inside, "left_anti")
 
     def record(self, records: DataFrame, batch_id: int) -> None:
-        keys = records.select(*RECORD_KEY)
-        write_batch(keys, self.keys, batch_id)
-        ranges = keys.groupBy("topic", "partition").agg(
-            F.min("offset").alias("lo"), F.max("offset").alias("hi")
-        ).withColumn("batch", F.lit(batch_id).cast("bigint"))
-        write_batch(ranges, self.ranges, batch_id)
+        spark = records.sparkSession
+        keys = records.select("topic", "partition", "offset")
+        by_offset = Window.partitionBy("topic", "partition").orderBy("offset")
+        runs = keys.withColumn("_run", F.col("offset") - F.row_number().over(by_offset)).groupBy(
+            "topic", "partition", "_run"
+        ).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).drop("_run")
+        previous = self._previous(spark, batch_id)
+        if previous is not None:
+            runs = previous.unionByName(runs)
+        write_batch(merge_intervals(runs), self.path, batch_id)
+
+
+def merge_intervals(intervals: DataFrame) -> DataFrame:
+    """Merge overlapping or adjacent offset intervals per topic partition."""
+    ordered = Window.partitionBy("topic", "partition").orderBy("lo", "hi")
+    reach = F.max("hi").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = intervals.withColumn(
+        "_new", F.when(reach.isNull() | (F.col("lo") > reach + 1), 1).otherwise(0)
+    ).withColumn("_grp", F.sum("_new").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.groupBy("topic", "partition", "_grp").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi")
+    ).drop("_grp")
 
 
 class ObservationTable(BatchConsumer):

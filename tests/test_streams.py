@@ -89,3 +89,23 @@ def test_closed_bursts(spark):
     closed = streams.closed_bursts(bursts)
     assert closed.count() == 1
     assert closed.where(F.col("records") == 3).count() == 1
+
+
+def test_merge_intervals(spark):
+    from aerolith.streaming.ingest import merge_intervals
+
+    rows = [("t", 0, 0, 4), ("t", 0, 5, 9), ("t", 0, 12, 12), ("t", 0, 3, 6), ("t", 1, 0, 0), ("t", 1, 2, 2)]
+    got = sorted(tuple(r) for r in merge_intervals(
+        spark.createDataFrame(rows, "topic string, partition int, lo long, hi long")).collect())
+    assert got == [("t", 0, 0, 9), ("t", 0, 12, 12), ("t", 1, 0, 0), ("t", 1, 2, 2)]
+
+
+def test_out_of_order_gaps_are_not_swallowed(spark, tmp_path):
+    source = str(tmp_path / "records")
+    root = str(tmp_path / "ingest")
+    _write(spark, source, [0, 1, 5, 6])
+    streams.run_ingest(spark, source, root=root)
+    # Offsets 2-4 arrive later; 5 and 6 are replays.
+    _write(spark, source, [2, 3, 4, 5, 6])
+    tables = streams.run_ingest(spark, source, root=root)
+    assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(7)]
