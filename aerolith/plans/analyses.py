@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.config import POLLUTANTS
+from aerolith.functions.numeric import exact_mean
+from aerolith.functions.time import day_of_unix_seconds
+from aerolith.operators.broadcast import bounded_broadcast
 from aerolith.operators import observations as ops
 from aerolith.sources.tables import read_table
 
@@ -87,3 +90,30 @@ def cell_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.cell_means(_kept(spark, data_dir), POLLUTANTS, with_readings=True).select(
         "lat_int", "lon_int", "readings", *POLLUTANTS
     )
+
+
+def region_pm10_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and mean PM10 per lookup region (the country lookup's ``Region``).
+
+    Same kept rows and exact-code join as the country ranking, grouped one
+    level up; a code listed twice counts its rows twice.
+    """
+    kept = _kept(spark, data_dir).select("country", "PM10")
+    lookup = read_table(spark, data_dir, "country_codes").select(
+        F.col("Code").alias("_code"), F.col("Region").alias("region")
+    )
+    joined = kept.join(bounded_broadcast(lookup), F.col("country") == F.col("_code"))
+    return joined.groupBy("region").agg(
+        F.count(F.lit(1)).alias("readings"), exact_mean("PM10").alias("PM10")
+    )
+
+
+def capital_daily_no2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched readings and mean NO2 per capital and UTC day of measurement."""
+    kept = _kept(spark, data_dir).where(F.col("pollution_dt").isNotNull()).select(
+        "Lat", "Lon", "NO2", "pollution_dt"
+    )
+    matched = ops.capital_matches(kept, read_table(spark, data_dir, "capital_cities"))
+    return matched.groupBy("capital", day_of_unix_seconds("pollution_dt").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"), exact_mean("NO2").alias("NO2")
+    )
