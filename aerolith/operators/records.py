@@ -148,16 +148,16 @@ def reject_reasons(parsed: DataFrame) -> DataFrame:
 
 
 def replayed_records(records: DataFrame) -> DataFrame:
-    """Record positions delivered more than once, with the number of copies."""
+    """Record positions delivered more than once, with the number of copies.
+
+    Copies of a record are identical, so the key bytes and the record time
+    are grouping columns and the aggregation stays hash-based.
+    """
     return (
-        records.groupBy(*RECORD_KEY)
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("key").alias("key_bytes"),
-            F.min("timestamp").alias("timestamp"),
-        )
+        records.groupBy(*RECORD_KEY, "key", "timestamp")
+        .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
-        .select(*RECORD_KEY, utf8_text("key_bytes").alias("key"), "timestamp", "copies")
+        .select(*RECORD_KEY, utf8_text("key").alias("key"), "timestamp", "copies")
     )
 
 
