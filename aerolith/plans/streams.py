@@ -37,14 +37,17 @@ class IngestTables:
         self.hourly = agg.running_hourly_counts(f"{self.root}/hourly_counts")
         self.buckets = agg.running_buckets(f"{self.root}/burst_buckets", self.gap_us)
         self.bucket_keys = agg.running_bucket_keys(f"{self.root}/burst_bucket_keys", self.gap_us)
+        self.closed_bursts = agg.ClosedBursts(f"{self.root}/closed_bursts", self.buckets, self.bucket_keys,
+                                              self.gap_us)
 
     def consumers(self):
-        return [self.observations, self.quarantine, self.country_pm10, self.hourly, self.buckets, self.bucket_keys]
+        return [self.observations, self.quarantine, self.country_pm10, self.hourly, self.buckets,
+                self.bucket_keys, self.closed_bursts]
 
 
 def ingest_root(spark: SparkSession, source: str) -> str:
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, "stream-ingest-v1", tag)
+    return job_dir(spark, "stream-ingest-v2", tag)
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str | None = None,
@@ -92,3 +95,8 @@ def closed_bursts(bursts: DataFrame, latest: F.Column | None = None,
     """Bursts that are over: no record for more than the gap after their end."""
     last = latest if latest is not None else bursts.select(F.max("burst_end")).scalar()
     return bursts.where(F.unix_micros("burst_end") + int(gap_seconds * 1_000_000) < F.unix_micros(last))
+
+
+def closed_message_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts the stream has emitted as over: followed by more than two quiet minutes."""
+    return _run(spark, data_dir).closed_bursts.read(spark)

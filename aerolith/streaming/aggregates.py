@@ -13,7 +13,8 @@ from pyspark.sql.window import Window
 
 from aerolith.functions.text import utf8_text
 from aerolith.operators.records import flatten_envelopes
-from aerolith.streaming.ingest import Batch, RunningAggregate
+from aerolith.streaming.ingest import Batch, BatchConsumer, RunningAggregate
+from aerolith.streaming.storage import batch_ids, read_batches, write_batch
 
 HOUR_US = 3_600_000_000
 
@@ -150,3 +151,37 @@ def message_bursts(records: DataFrame, gap_seconds: float = 120.0) -> DataFrame:
     gap_us = int(round(gap_seconds * 1_000_000))
     batch = Batch(records)
     return bursts_from_buckets(bucket_partial(batch, gap_us), bucket_key_partial(batch, gap_us), gap_us)
+
+
+BURST_SCHEMA = T.StructType([
+    T.StructField("burst_start", T.TimestampType()), T.StructField("burst_end", T.TimestampType()),
+    T.StructField("records", T.LongType()), T.StructField("keys", T.LongType()),
+])
+
+
+class ClosedBursts(BatchConsumer):
+    """Emits, after every micro-batch, the bursts that are over.
+
+    A burst is over once the latest record time is more than a gap past its
+    end. Runs after the bucket aggregates of the same batch and writes the
+    closed bursts known so far as that batch's version.
+    """
+
+    def __init__(self, path: str, buckets: RunningAggregate, bucket_keys: RunningAggregate, gap_us: int):
+        self.path = path
+        self.buckets = buckets
+        self.bucket_keys = bucket_keys
+        self.gap_us = gap_us
+
+    def consume(self, batch: Batch, batch_id: int) -> None:
+        spark = batch.records.sparkSession
+        buckets = read_batches(spark, self.buckets.path, [batch_id], BUCKET_SCHEMA)
+        keys = read_batches(spark, self.bucket_keys.path, [batch_id], BUCKET_KEY_SCHEMA)
+        bursts = bursts_from_buckets(buckets, keys, self.gap_us)
+        latest = buckets.select(F.max("last_us")).scalar()
+        closed = bursts.where(F.unix_micros("burst_end") + self.gap_us < latest)
+        write_batch(closed, self.path, batch_id)
+
+    def read(self, spark) -> DataFrame:
+        ids = batch_ids(spark, self.path)
+        return read_batches(spark, self.path, ids[-1:], BURST_SCHEMA)

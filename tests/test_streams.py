@@ -20,6 +20,7 @@ JOBS = [
     "stream_running_country_pm10",
     "stream_hourly_message_counts",
     "stream_message_bursts",
+    "closed_message_bursts",
 ]
 
 
@@ -109,3 +110,18 @@ def test_out_of_order_gaps_are_not_swallowed(spark, tmp_path):
     _write(spark, source, [2, 3, 4, 5, 6])
     tables = streams.run_ingest(spark, source, root=root)
     assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(7)]
+
+
+def test_stream_emits_closed_bursts(spark, tmp_path):
+    source = str(tmp_path / "records")
+    root = str(tmp_path / "ingest")
+    _write(spark, source, [0, 1, 2])
+    tables = streams.run_ingest(spark, source, root=root)
+    assert tables.closed_bursts.read(spark).count() == 0
+    # Made-up records 400 s later: the first burst is now over.
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=400)
+    rows = [(b"PL", _envelope(o), "t", 0, o, ts, 0) for o in (3, 4)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    tables = streams.run_ingest(spark, source, root=root)
+    closed = tables.closed_bursts.read(spark).collect()
+    assert [(r.records, r.keys) for r in closed] == [(3, 1)]
