@@ -148,3 +148,15 @@ def test_stratified_sample_bounds(spark, sf_small):
     for country, n in kept.groupBy("country").count().collect():
         k = sizes.get(country, 0)
         assert abs(k - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n) + 1
+
+
+@pytest.mark.parametrize("cell_deg", [1.0, 5.0])
+def test_grid_search_equals_listed_scan(spark, odd_dir, cell_deg):
+    from aerolith.operators.spatial import nearest_by_grid, nearest_capital, readable_capitals
+
+    kept = kept_observations(read_table(spark, odd_dir, "air_observations"))
+    caps = read_table(spark, odd_dir, "capital_cities")
+    listed = nearest_capital(kept, caps).toPandas()
+    locations = kept.where("Lat IS NOT NULL AND Lon IS NOT NULL").select("Lat", "Lon").distinct()
+    grid = nearest_by_grid(locations, readable_capitals(caps), cell_deg=cell_deg).toPandas()
+    assert_same_rows(grid, listed, rel=1e-12)
