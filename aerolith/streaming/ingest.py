@@ -30,6 +30,9 @@ from aerolith.operators.records import distinct_records, flatten_envelopes, pars
 from aerolith.schemas import OBSERVATION_SCHEMA, RECORD_KEY
 from aerolith.streaming.storage import batch_ids, read_all, read_batches, write_batch
 
+# Offsets per block when finding runs of consecutive landed offsets.
+OFFSET_BLOCK = 1 << 20
+
 INTERVAL_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
@@ -94,11 +97,16 @@ class RecordLedger:
 
     def record(self, records: DataFrame, batch_id: int) -> None:
         spark = records.sparkSession
-        keys = records.select("topic", "partition", "offset")
-        by_offset = Window.partitionBy("topic", "partition").orderBy("offset")
+        # Runs are found within blocks of OFFSET_BLOCK offsets, so a hot topic
+        # partition is spread over many tasks; runs touching across block
+        # edges are joined by merge_intervals.
+        keys = records.select("topic", "partition", "offset").withColumn(
+            "_blk", F.floor(F.col("offset") / OFFSET_BLOCK)
+        )
+        by_offset = Window.partitionBy("topic", "partition", "_blk").orderBy("offset")
         runs = keys.withColumn("_run", F.col("offset") - F.row_number().over(by_offset)).groupBy(
-            "topic", "partition", "_run"
-        ).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).drop("_run")
+            "topic", "partition", "_blk", "_run"
+        ).agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).drop("_blk", "_run")
         previous = self._previous(spark, batch_id)
         if previous is not None:
             runs = previous.unionByName(runs)

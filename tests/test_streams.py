@@ -125,3 +125,18 @@ def test_stream_emits_closed_bursts(spark, tmp_path):
     tables = streams.run_ingest(spark, source, root=root)
     closed = tables.closed_bursts.read(spark).collect()
     assert [(r.records, r.keys) for r in closed] == [(3, 1)]
+
+
+def test_runs_across_block_edges(spark, monkeypatch):
+    from aerolith.streaming import ingest
+
+    monkeypatch.setattr(ingest, "OFFSET_BLOCK", 4)
+    rows = [("t", 0, o) for o in [0, 1, 2, 3, 4, 5, 9, 10, 11, 12]]
+    recs = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    captured = {}
+    monkeypatch.setattr(ingest, "write_batch", lambda df, path, batch_id: captured.setdefault("df", df))
+    ledger = ingest.RecordLedger("/nowhere")
+    monkeypatch.setattr(ledger, "_previous", lambda spark, batch_id: None)
+    ledger.record(recs, 0)
+    got = sorted((r.lo, r.hi) for r in captured["df"].collect())
+    assert got == [(0, 5), (9, 12)]
