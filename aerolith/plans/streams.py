@@ -51,10 +51,15 @@ def ingest_root(spark: SparkSession, source: str) -> str:
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str | None = None,
-               trigger_seconds: float = 1.0, available_now: bool = True) -> IngestTables:
-    """Run the ingest stream over ``source_path``; by default until caught up."""
+               trigger_seconds: float = 1.0, available_now: bool = True,
+               max_files_per_trigger: int | None = None) -> IngestTables:
+    """Run the ingest stream over ``source_path``; by default until caught up.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    worked off in batches of known size.
+    """
     tables = IngestTables(root or ingest_root(spark, source_path))
-    stream = read_record_stream(spark, "parquet", source_path)
+    stream = read_record_stream(spark, "parquet", source_path, max_files_per_trigger=max_files_per_trigger)
     query = start_ingest(stream, tables.root, tables.consumers(), trigger_seconds, available_now)
     if available_now:
         query.awaitTermination()

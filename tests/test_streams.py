@@ -140,3 +140,12 @@ def test_runs_across_block_edges(spark, monkeypatch):
     ledger.record(recs, 0)
     got = sorted((r.lo, r.hi) for r in captured["df"].collect())
     assert got == [(0, 5), (9, 12)]
+
+
+def test_bounded_batches_land_every_record_once(spark, tmp_path):
+    source = str(tmp_path / "records")
+    root = str(tmp_path / "ingest")
+    for chunk in ([0, 1, 2], [2, 3], [4, 5, 0]):
+        _write(spark, source, chunk)
+    tables = streams.run_ingest(spark, source, root=root, max_files_per_trigger=1)
+    assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(6)]
