@@ -149,3 +149,20 @@ def test_bounded_batches_land_every_record_once(spark, tmp_path):
         _write(spark, source, chunk)
     tables = streams.run_ingest(spark, source, root=root, max_files_per_trigger=1)
     assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(6)]
+
+
+def test_compaction_keeps_every_row_once(spark, tmp_path):
+    from aerolith.schemas import OBSERVATION_SCHEMA
+    from aerolith.streaming.storage import compact
+
+    source = str(tmp_path / "records")
+    root = str(tmp_path / "ingest")
+    for chunk in ([0, 1], [2, 3]):
+        _write(spark, source, chunk)
+    tables = streams.run_ingest(spark, source, root=root, max_files_per_trigger=1)
+    assert compact(spark, tables.observations.path, OBSERVATION_SCHEMA) == 1
+    _write(spark, source, [4, 1])
+    tables = streams.run_ingest(spark, source, root=root, max_files_per_trigger=1)
+    assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(5)]
+    assert compact(spark, tables.observations.path, OBSERVATION_SCHEMA) == 2
+    assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(5)]
