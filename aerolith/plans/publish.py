@@ -54,3 +54,11 @@ def ranked_countries(spark: SparkSession, location: str, fmt: str = "parquet",
 
     table = read_result_table(spark, location, "HighPollution", fmt, options)
     return table.orderBy(F.col("PM10").desc_nulls_last(), F.col("country").asc_nulls_last())
+
+
+def published_correlation_grid(spark: SparkSession, location: str, fmt: str = "parquet",
+                               options: dict[str, str] | None = None) -> DataFrame:
+    """The chart grid (x, y, bubble size) from the published correlation table."""
+    from aerolith.sources.tables import read_result_table
+
+    return ops.correlation_grid(read_result_table(spark, location, "Correlation", fmt, options))

@@ -6,7 +6,8 @@ import json
 
 from aerolith.operators import acquire
 from aerolith.operators.observations import parsed_capitals
-from aerolith.plans import publish
+from aerolith.plans import analyses, publish
+from tests.compare import assert_same_rows
 from aerolith.sources.lookups import read_capital_csv, read_country_csv
 
 
@@ -32,6 +33,9 @@ def test_ranked_reads(spark, sf_small, tmp_path):
     assert caps == sorted(caps, reverse=True) and 0 < len(caps) <= 10
     countries = publish.ranked_countries(spark, target).collect()
     assert 0 < len(countries) <= 10
+    grid = publish.published_correlation_grid(spark, target).toPandas()
+    direct = analyses.correlation_strength_grid(spark, sf_small).toPandas()
+    assert_same_rows(grid, direct)
 
 
 def test_fetch_locations(spark):
