@@ -143,3 +143,31 @@ def forecast_next_day(kept: DataFrame) -> DataFrame:
         "country", F.col("day").alias("last_day"), F.date_add("day", 1).alias("forecast_day"),
         F.col("pm10").alias("last_pm10"), F.col("prediction").alias("forecast_pm10"),
     )
+
+
+def forecast_backtest(kept: DataFrame, holdout_days: int = 14) -> DataFrame:
+    """Held-out error of the next-day forecast against persistence.
+
+    Trains on country-days before the last ``holdout_days`` days of the data
+    and predicts every later country-day whose next day has readings. Returns
+    one row: ``cases``, ``mae`` of the model and ``mae_persistence`` of
+    predicting tomorrow's mean with today's.
+    """
+    series = daily_country_series(kept).where(F.col("next_d") == F.col("d") + 1).withColumn(
+        "label", F.col("next_pm10")
+    )
+    cutoff = series.select(F.max("d")).scalar() - F.lit(holdout_days)
+    feats = list(FORECAST_FEATURES)
+    filled = [f"{c}_f" for c in feats]
+    pipeline = Pipeline(stages=[
+        Imputer(inputCols=feats, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.0),
+    ])
+    model = pipeline.fit(series.where(F.col("d") <= cutoff))
+    scored = model.transform(series.where(F.col("d") > cutoff))
+    return scored.agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
+        F.avg(F.abs(F.col("pm10") - F.col("label"))).alias("mae_persistence"),
+    )

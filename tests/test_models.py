@@ -44,3 +44,12 @@ def test_forecast_one_row_per_country(spark, sf_small):
     assert len(out) == countries
     assert out.forecast_pm10.notna().all() and np.isfinite(out.forecast_pm10).all()
     assert ((out.forecast_day - out.last_day).dt.days == 1).all() if hasattr(out.forecast_day, "dt") else True
+
+
+def test_forecast_beats_persistence_on_held_out_days(spark, data_root):
+    import os
+
+    kept = kept_observations(read_table(spark, os.path.join(data_root, "sf0.1"), "air_observations"))
+    row = learning.forecast_backtest(kept).first()
+    assert row.cases > 50
+    assert row.mae < row.mae_persistence
