@@ -9,6 +9,7 @@ stream: records already processed are not read again.
 from __future__ import annotations
 
 import hashlib
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,15 +60,27 @@ def run_ingest(spark: SparkSession, source_path: str, root: str | None = None,
     worked off in batches of known size.
     """
     tables = IngestTables(root or ingest_root(spark, source_path))
-    stream = read_record_stream(spark, "parquet", source_path, max_files_per_trigger=max_files_per_trigger)
-    query = start_ingest(stream, tables.root, tables.consumers(), trigger_seconds, available_now)
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    # One query per checkpoint may run at a time: callers in other threads
+    # wait for the running catch-up instead of failing to start a second one.
+    with _root_lock(tables.root):
+        stream = read_record_stream(spark, "parquet", source_path, max_files_per_trigger=max_files_per_trigger)
+        query = start_ingest(stream, tables.root, tables.consumers(), trigger_seconds, available_now)
+        if available_now:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
     return tables
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _root_lock(root: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(root, threading.Lock())
+
+
 def _run(spark: SparkSession, data_dir: str) -> IngestTables:
     return run_ingest(spark, table_path(data_dir, "air_messages"))
 
