@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.credentials import STRONG_KINDS, find_credentials
 from aerolith.llm.language_model import score_texts
+from aerolith.llm.line_frequency import judge_documents
+from aerolith.llm.mixture import mix_documents
+from aerolith.llm.nearest_vectors import nearest_vectors
+from aerolith.llm.repeated_passages import repeated_passages
+from aerolith.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from aerolith.llm.simhash import near_duplicate_groups
 from aerolith.llm.toxicity import fit_toxicity, toxicity_score
+from aerolith.llm.url_classifier import judge_urls
 from aerolith.sources.tables import read_table
 
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
 
 def _fold(doc_id: Column) -> Column:
     """One of five folds, by the id's text."""
@@ -53,3 +70,43 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document; a fifth of the ids is held out of training."""
     scored = score_texts(read_table(spark, data_dir, "documents"), _fold(F.col("doc_id")) != 1)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words to take from every document for a mixture half as large again as the corpus."""
+    mixed = mix_documents(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.5, max_copies=2)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether it is worth keeping."""
+    return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text again.
+
+    The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = docs.withColumn("pieces", encode_pieces(spark, F.col("text"), model))
+    decoded = decode_pieces(spark, F.col("pieces"), model)
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
+                          (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))

@@ -12,7 +12,9 @@ exactly the pieces that merging gives.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -24,23 +26,42 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 _SPACE = "▁"
-_BASE = np.uint64(0x100000001B3)
 _NONE = -1
+_KEPT_WORDS = 1_000_000  # words that a process remembers, about 200 MB
+
+
+class _Lookup:
+    """Values of sorted 64-bit keys; a bit table turns most absent keys away first."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.present = np.zeros(1 << 21, bool)
+        self.present[self.keys >> np.uint64(43)] = True
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each key, -1 where there is none."""
+        out = np.full(len(keys), _NONE)
+        if len(self.keys):
+            rows = np.flatnonzero(self.present[keys >> np.uint64(43)])
+            keys = keys[rows]
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            same = self.keys[at] == keys
+            out[rows[same]] = self.values[at[same]]
+        return out
 
 
 class _Model(NamedTuple):
     processor: sentencepiece.SentencePieceProcessor
     unigram: bool
-    keys: np.ndarray         # sorted hashes of the ordinary pieces
-    ids: np.ndarray          # their ids
+    pieces: _Lookup          # ids of the ordinary pieces by hash
     scores: np.ndarray       # by id
     longest: int             # characters in the longest piece
     bytes_at: np.ndarray     # id of each byte's piece, or the unknown id
     unknown: int
     left: np.ndarray         # by id: the two pieces that merge into it, itself if none
     right: np.ndarray
-    pairs: np.ndarray        # sorted pairs (left id, right id) that can merge
-    merged_rank: np.ndarray  # and the rank of the merged piece
+    merges: _Lookup          # rank of the piece that two ids merge into
     rank: np.ndarray         # by id: order of merging, single characters first
 
 
@@ -82,7 +103,6 @@ def _load(path: str) -> _Model:
         by_length.setdefault(len(p), []).append(p)
     keys = np.concatenate([_hashes(_codes(ps)) for ps in by_length.values()])
     ids = np.array([ordinary[p] for ps in by_length.values() for p in ps])
-    order = np.argsort(keys)
     bytes_at = np.full(256, unknown)
     for i, p in enumerate(spec.pieces):
         if p.type == kind.BYTE:
@@ -90,13 +110,12 @@ def _load(path: str) -> _Model:
     scores = np.array([p.score for p in spec.pieces])
     n = len(scores)
     left, right, rank = np.arange(n), np.arange(n), np.zeros(n, np.int64)
-    pairs, merged = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    table: dict[tuple[int, int], int] = {}
     if not unigram:
         # Higher scores merge first; pieces of one character are there from the start.
         longer = sorted((p for p in ordinary if len(p) > 1), key=lambda p: -spec.pieces[ordinary[p]].score)
         place = 0
         last = None
-        table = {}
         for p in longer:
             if spec.pieces[ordinary[p]].score != last:
                 place, last = place + 1, spec.pieces[ordinary[p]].score
@@ -105,12 +124,17 @@ def _load(path: str) -> _Model:
             for cut in range(1, len(p)):
                 a, b = ordinary.get(p[:cut]), ordinary.get(p[cut:])
                 if a is not None and b is not None:
-                    table[a * (n + 1) + b] = rank[ordinary[p]]
+                    table[a, b] = rank[ordinary[p]]
             left[ordinary[p]], right[ordinary[p]] = _last_merge(p, ordinary, rank)
-        pairs = np.array(sorted(table), np.int64)
-        merged = np.array([table[k] for k in pairs.tolist()], np.int64)
-    return _Model(sentencepiece.SentencePieceProcessor(model_file=path), unigram, keys[order], ids[order], scores,
-                  max(by_length), bytes_at, unknown, left, right, pairs, merged, rank)
+    pairs = np.array(list(table), np.int64).reshape(-1, 2)
+    merges = _Lookup(_pair_key(pairs[:, 0], pairs[:, 1]), np.array(list(table.values()), np.int64))
+    return _Model(sentencepiece.SentencePieceProcessor(model_file=path), unigram, _Lookup(keys, ids), scores,
+                  max(by_length), bytes_at, unknown, left, right, merges, rank)
+
+
+def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A number of its own for each pair of ids, spread over 64 bits."""
+    return ((a.astype(np.uint64) << np.uint64(32)) | b.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def _last_merge(piece: str, ids: dict[str, int], rank: np.ndarray) -> tuple[int, int]:
@@ -132,15 +156,13 @@ def _stay_apart(m: _Model, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     Undoes the merges inside both, latest first. They stay apart if at no time
     the two pieces at the border could merge before the merge just undone.
     """
-    n = len(m.scores) + 1
     ok = np.ones(len(a), bool)
     live = np.arange(len(a))
     a, b = a.copy(), b.copy()
     limit = np.full(len(a), np.iinfo(np.int64).max)  # twice a rank, one more if the right side merged
     while len(live):
-        key = a * n + b
-        at = np.minimum(np.searchsorted(m.pairs, key), max(len(m.pairs) - 1, 0))
-        meets = (m.pairs[at] == key) & (2 * m.merged_rank[at] < limit) if len(m.pairs) else np.zeros(len(live), bool)
+        merged = m.merges.find(_pair_key(a, b))
+        meets = (merged != _NONE) & (2 * merged < limit)
         ok[live[meets]] = False
         whole_a, whole_b = m.left[a] == a, m.left[b] == b
         go = ~meets & ~(whole_a & whole_b)
@@ -162,15 +184,12 @@ def _encode_equal(m: _Model, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     total[:, 0] = 0
     size, piece = np.zeros((n, length + 1), np.int64), np.full((n, length + 1), _NONE)
     floor = m.scores.min() - 10.0  # as dear as an unknown character
-    running: list[np.ndarray] = []
     probes = {}
     for start in range(length):
         h = np.zeros(n, np.uint64)
         for end in range(start + 1, min(length, start + m.longest) + 1):
             h = _extend(h, chars[:, end - 1])
-            at = np.minimum(np.searchsorted(m.keys, h), len(m.keys) - 1)
-            probes[start, end] = np.where(m.keys[at] == h, m.ids[at], _NONE)
-    del running
+            probes[start, end] = m.pieces.find(h)
     for end in range(1, length + 1):
         for start in range(max(0, end - m.longest), end):
             ids = probes.pop((start, end))
@@ -178,57 +197,58 @@ def _encode_equal(m: _Model, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]
             if end - start == 1:
                 # A character without a piece always stands alone.
                 lone = np.flatnonzero((ids == _NONE) & (total[:, start] > -np.inf))
-                better = total[lone, start] + floor > total[lone, end]
-                total[lone[better], end] = total[lone[better], start] + floor
-                size[lone[better], end], piece[lone[better], end] = 1, _NONE
+                value = total[lone, start] + floor if m.unigram else np.zeros(len(lone))
+                better = value > total[lone, end]
+                lone = lone[better]
+                total[lone, end], size[lone, end], piece[lone, end] = value[better], 1, _NONE
             if not len(rows):
                 continue
             if m.unigram:
                 value = total[rows, start] + m.scores[ids[rows]]
             else:
+                # At most one piece fits, so an end that has one is settled.
+                rows = rows[total[rows, end] < 0]
                 before = piece[rows, start] if start else np.full(len(rows), _NONE)
                 apart = before == _NONE
                 check = np.flatnonzero(~apart)
                 apart[check] = _stay_apart(m, before[check], ids[rows[check]])
-                value = np.where(apart, 1.0, -np.inf)
+                value = np.where(apart, 0.0, -np.inf)
             better = value > total[rows, end]
             rows = rows[better]
             total[rows, end], size[rows, end], piece[rows, end] = value[better], end - start, ids[rows]
     return size, piece
 
 
-def encode_words(m: _Model, words: list[str]) -> list[np.ndarray]:
-    """Piece ids of every word."""
-    out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+def encode_words(m: _Model, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of pieces of every word, and the ids of all words in a row."""
     by_length: dict[int, list[int]] = {}
     for i, w in enumerate(words):
         by_length.setdefault(len(w), []).append(i)
+    owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for length, members in by_length.items():
         step = max(1, (1 << 19) // max(1, length * min(length, m.longest)))
         for at in range(0, len(members), step):
-            some = members[at:at + step]
-            chars = _codes([words[i] for i in some])
-            size, piece = _encode_equal(m, chars)
+            some = np.array(members[at:at + step])
+            size, piece = _encode_equal(m, _codes([words[i] for i in some]))
             # Walk all back pointers together, from the ends.
-            spot = np.full(len(some), length)
-            rows, path = np.arange(len(some)), []
+            spot, rows, path = np.full(len(some), length), np.arange(len(some)), []
             while len(rows):
                 path.append((rows, spot[rows], piece[rows, spot[rows]]))
                 spot[rows] -= size[rows, spot[rows]]
                 rows = rows[spot[rows] > 0]
-            row = np.concatenate([p[0] for p in path[::-1]])
-            end = np.concatenate([p[1] for p in path[::-1]])
-            ids = np.concatenate([p[2] for p in path[::-1]])
+            row, end, ids = (np.concatenate([p[k] for p in path[::-1]]) for k in range(3))
             order = np.lexsort((end, row))
             row, end, ids = row[order], end[order], ids[order]
-            cuts = np.searchsorted(row, np.arange(len(some) + 1))
-            odd = set(row[ids == _NONE].tolist())
-            for j, i in enumerate(some):
-                found = ids[cuts[j]:cuts[j + 1]]
-                if j in odd:
-                    found = _spell(m, words[i], end[cuts[j]:cuts[j + 1]], found)
-                out[i] = found
-    return out
+            strange = np.isin(row, row[ids == _NONE])
+            for r in np.unique(row[strange]):
+                a, b = np.searchsorted(row, (r, r + 1))
+                spelled = _spell(m, words[some[r]], end[a:b], ids[a:b])
+                owners.append(np.full(len(spelled), some[r]))
+                found.append(spelled)
+            owners.append(some[row[~strange]])
+            found.append(ids[~strange])
+    owner = np.concatenate(owners)
+    return np.bincount(owner, minlength=len(words)), np.concatenate(found)[np.argsort(owner, kind="stable")]
 
 
 def _spell(m: _Model, word: str, ends: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -258,24 +278,43 @@ def _units(m: _Model, text: str) -> list[str]:
     return out + [_SPACE * marks] * (marks > 0)
 
 
+class _Encoded:
+    """Words that this process has encoded, with their pieces; starts anew when full."""
+
+    def __init__(self, model: _Model):
+        self.model = model
+        self.clear()
+
+    def clear(self) -> None:
+        self.index: dict[str, int] = defaultdict(count().__next__)
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def catch_up(self) -> None:
+        """Encode the words that were numbered since the last call."""
+        sizes, ids = encode_words(self.model, list(islice(self.index, len(self.sizes), None)))
+        self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
+
+
+@lru_cache(maxsize=2)
+def _encoded(path: str) -> _Encoded:
+    return _Encoded(_load(path))
+
+
 def encode_batch(path: str, texts: pa.Array) -> pa.Array:
-    m = _load(path)
-    index: dict[str, int] = {}
-    number = index.setdefault
-    used, ends = [], [0]
+    known = _encoded(path)
+    if len(known.index) > _KEPT_WORDS:
+        known.clear()
+    number, used, ends = known.index.__getitem__, [np.zeros(0, np.int64)], [0]
     for text in texts.to_pylist():
-        units = _units(m, text) if text else []
-        used.append(np.fromiter((number(u, len(index)) for u in units), np.int64, len(units)))
+        units = _units(known.model, text) if text else []
+        used.append(np.fromiter(map(number, units), np.int64, len(units)))
         ends.append(ends[-1] + len(units))
-    encoded = encode_words(m, list(index))
-    if not encoded:
-        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-    sizes = np.array([len(e) for e in encoded])
-    flat, first = np.concatenate(encoded), np.cumsum(sizes) - sizes
+    known.catch_up()
     words = np.concatenate(used)
-    n = sizes[words]
+    n = known.sizes[words]
     total = np.concatenate(([0], np.cumsum(n)))
-    ids = flat[np.arange(total[-1]) - np.repeat(total[:-1], n) + np.repeat(first[words], n)]
+    first = np.cumsum(known.sizes) - known.sizes
+    ids = known.ids[np.arange(total[-1]) + np.repeat(first[words] - total[:-1], n)]
     return pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(ids, pa.int32()))
 
 
