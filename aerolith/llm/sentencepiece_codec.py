@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 _SPACE = "▁"
 _NONE = -1
-_KEPT_WORDS = 1_000_000  # words that a process remembers, about 200 MB
+_KEPT_WORDS = 1_000_000  # words that a process remembers, about 150 MB
 
 
 class _Lookup:
@@ -221,15 +221,16 @@ def _encode_equal(m: _Model, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def encode_words(m: _Model, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Number of pieces of every word, and the ids of all words in a row."""
-    by_length: dict[int, list[int]] = {}
-    for i, w in enumerate(words):
-        by_length.setdefault(len(w), []).append(i)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    by_length = np.argsort(lengths, kind="stable")
+    groups = np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1) if words else []
     owners, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for length, members in by_length.items():
+    for members in groups:
+        length = int(lengths[members[0]])
         step = max(1, (1 << 19) // max(1, length * min(length, m.longest)))
         for at in range(0, len(members), step):
-            some = np.array(members[at:at + step])
-            size, piece = _encode_equal(m, _codes([words[i] for i in some]))
+            some = members[at:at + step]
+            size, piece = _encode_equal(m, _codes([words[i] for i in some.tolist()]))
             # Walk all back pointers together, from the ends.
             spot, rows, path = np.full(len(some), length), np.arange(len(some)), []
             while len(rows):
@@ -287,12 +288,13 @@ class _Encoded:
 
     def clear(self) -> None:
         self.index: dict[str, int] = defaultdict(count().__next__)
-        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
+        self.sizes, self.first, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def catch_up(self) -> None:
         """Encode the words that were numbered since the last call."""
         sizes, ids = encode_words(self.model, list(islice(self.index, len(self.sizes), None)))
         self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids.astype(np.int32)])
+        self.first = np.cumsum(self.sizes) - self.sizes
 
 
 @lru_cache(maxsize=2)
@@ -301,20 +303,26 @@ def _encoded(path: str) -> _Encoded:
 
 
 def encode_batch(path: str, texts: pa.Array) -> pa.Array:
+    """Piece ids of every text."""
     known = _encoded(path)
     if len(known.index) > _KEPT_WORDS:
         known.clear()
-    number, used, ends = known.index.__getitem__, [np.zeros(0, np.int64)], [0]
+    number, used = known.index.__getitem__, []
     for text in texts.to_pylist():
         units = _units(known.model, text) if text else []
-        used.append(np.fromiter(map(number, units), np.int64, len(units)))
-        ends.append(ends[-1] + len(units))
+        used.append(np.fromiter(map(number, units), np.int32, len(units)))
     known.catch_up()
+    # Some texts at a time, which bounds the working arrays.
+    parts = [_look_up(known, used[at:at + 500]) for at in range(0, len(used), 500)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _look_up(known: _Encoded, used: list[np.ndarray]) -> pa.Array:
     words = np.concatenate(used)
     n = known.sizes[words]
     total = np.concatenate(([0], np.cumsum(n)))
-    first = np.cumsum(known.sizes) - known.sizes
-    ids = known.ids[np.arange(total[-1]) + np.repeat(first[words] - total[:-1], n)]
+    ids = known.ids[np.arange(total[-1]) + np.repeat(known.first[words] - total[:-1], n)]
+    ends = np.cumsum([0, *map(len, used)])
     return pa.ListArray.from_arrays(pa.array(total[ends], pa.int32()), pa.array(ids, pa.int32()))
 
 
