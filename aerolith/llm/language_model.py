@@ -62,6 +62,15 @@ def _block_keys(texts: pa.Array) -> np.ndarray:
     return _count(np.concatenate([tokens, combine(before, tokens)]))[0]
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as bytes, those of equal weight together: most are zero and compress to nothing."""
+    return np.ascontiguousarray(counts.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def _slices(keys: np.ndarray, parts: int) -> np.ndarray:
     edges = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
     return np.concatenate(([0], np.searchsorted(keys, edges), [len(keys)]))
@@ -73,7 +82,7 @@ def _ask(parts: int):
         keys = _block_keys(table["text"])
         tokens, before, _ = _tokens(table["text"].filter(table["train"]))
         own, n = _count(np.concatenate([tokens, combine(before, tokens)]))
-        counts = np.zeros(len(keys), np.uint32)
+        counts = np.zeros(len(keys), np.int64)
         counts[np.searchsorted(keys, own)] = n
         cuts = _slices(keys, parts)
         used = np.flatnonzero(np.diff(cuts))
@@ -81,7 +90,7 @@ def _ask(parts: int):
             "block": pa.array(np.full(len(used), table["block"][0].as_py()), pa.int32()),
             "part": pa.array(used, pa.int32()),
             "keys": pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in used], pa.binary()),
-            "counts": pa.array([counts[cuts[i]:cuts[i + 1]].tobytes() for i in used], pa.binary()),
+            "counts": pa.array([_packed(counts[cuts[i]:cuts[i + 1]]) for i in used], pa.binary()),
         })
 
     return of_block
@@ -90,15 +99,15 @@ def _ask(parts: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Add up one slice over all blocks; each block gets the sums in its own order."""
     keys = np.concatenate([np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()])
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    counts = np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])
     order = np.argsort(keys, kind="stable")
     ranked = keys[order]
     first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    sums = np.add.reduceat(counts[order].astype(np.int64), first)
+    sums = np.add.reduceat(counts[order], first)
     total = np.empty(len(keys), np.int64)
     total[order] = np.repeat(sums, np.diff(np.append(first, len(keys))))
     ends = np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])
-    totals = [x.tobytes() for x in np.split(total, ends[:-1])]
+    totals = [_packed(x) for x in np.split(total, ends[:-1])]
     return pa.table({"block": table["block"], "part": table["part"], "totals": pa.array(totals, pa.binary())})
 
 
@@ -107,7 +116,7 @@ def _score(n_tokens: int, n_words: int, root_weight: float):
     def of_block(docs: pa.Table, answers: pa.Table) -> pa.Table:
         keys = _block_keys(docs["text"])
         answers = answers.sort_by("part")
-        totals = np.concatenate([np.frombuffer(x, np.int64) for x in answers["totals"].to_pylist()])
+        totals = np.concatenate([_unpacked(x) for x in answers["totals"].to_pylist()])
         tokens, before, bounds = _tokens(docs["text"])
         seen = totals[np.searchsorted(keys, tokens)]
         root = np.log10((seen + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
