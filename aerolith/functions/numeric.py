@@ -21,17 +21,21 @@ def round_half_away(c: ColumnOrName, digits: int = 1) -> Column:
     return F.round(_col(c), digits) + F.lit(0.0)
 
 
-def exact_mean_sql(column: str, digits: int | None = 1, scale: int = 6) -> str:
+_PLACES = 17  # decimal places that exact sums keep
+
+
+def exact_mean_sql(column: str, digits: int | None = 1) -> str:
     """SQL text of :func:`exact_mean` for a column name."""
     x = f"`{column}`"
-    units = f"try_cast(round({x} * {float(10 ** scale)}D) AS DECIMAL(38, 0))"
-    total = f"sum(CASE WHEN NOT isnan({x}) THEN {units} END)"
+    total = f"sum(CASE WHEN NOT isnan({x}) THEN try_cast({x} AS DECIMAL(38, {_PLACES})) END)"
+    # The sum in units of its last place: one step for each group, not each row.
+    units = f"CAST(replace(CAST({total} AS STRING), '.', '') AS DECIMAL(38, 0))"
     n = f"CAST(count({x}) AS DECIMAL(38, 0))"
     if digits is None:
-        value = f"CAST({total} / {n} AS DOUBLE) / {float(10 ** scale)}D"
+        value = f"CAST({units} / {n} AS DOUBLE) / {float(10 ** _PLACES)}D"
     else:
-        quotient = f"(abs({total}) * {2 * 10 ** digits} + {n} * {10 ** scale}) div ({n} * {2 * 10 ** scale})"
-        value = f"signum({total}) * CAST({quotient} AS DOUBLE) / {float(10 ** digits)}D + 0.0D"
+        quotient = f"(abs({units}) * {2 * 10 ** digits} + {n} * {10 ** _PLACES}) div ({n} * {2 * 10 ** _PLACES})"
+        value = f"signum({units}) * CAST({quotient} AS DOUBLE) / {float(10 ** digits)}D + 0.0D"
     return (
         f"CASE WHEN count({x}) = 0 THEN CAST(NULL AS DOUBLE) "
         f"WHEN sum(CAST(isnan({x}) AS INT)) > 0 THEN CAST('NaN' AS DOUBLE) "
@@ -39,17 +43,16 @@ def exact_mean_sql(column: str, digits: int | None = 1, scale: int = 6) -> str:
     )
 
 
-def exact_mean(c: str, digits: int | None = 1, scale: int = 6) -> Column:
+def exact_mean(c: str, digits: int | None = 1) -> Column:
     """Aggregate: mean of the non-NULL values of column ``c``, exact, optionally rounded.
 
-    Values are taken as decimals with ``scale`` places (their shortest decimal
-    form for measurements with at most that many places) and summed as
-    integers, so the mean does not depend on summation order. With ``digits``
-    the mean is rounded half away from zero using integer division only, so a
-    mean lying exactly on a half is never misrounded. NULL when the group has
-    no value; NaN when any value is NaN. Built as one SQL expression.
+    Values are taken in their shortest decimal form and summed as decimals, so
+    the mean does not depend on summation order. With ``digits`` the mean is
+    rounded half away from zero using integer division only, so a mean lying
+    exactly on a half is never misrounded. NULL when the group has no value;
+    NaN when any value is NaN. Built as one SQL expression.
     """
-    return F.expr(exact_mean_sql(c, digits, scale))
+    return F.expr(exact_mean_sql(c, digits))
 
 
 def safe_pearson(sxy: Column, sxx: Column, syy: Column) -> Column:

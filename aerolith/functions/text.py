@@ -21,21 +21,24 @@ def utf8_text(c: ColumnOrName) -> Column:
 
 def strip_blanks(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space (not only spaces)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def normalise_spaces(c: ColumnOrName) -> Column:
     """Trim, collapse inner white space to one blank and lower-case."""
-    return F.lower(F.regexp_replace(strip_blanks(c), r"\s+", " "))
+    return F.lower(F.regexp_replace(strip_blanks(c), r"(?U)\s+", " "))
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def _single_json_value(text: Column) -> Column:
-    # Wrapping the text in brackets makes trailing content a syntax error,
-    # and an extra top-level value shows up as a second array element.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() & (
-        F.variant_get(wrapped, "$[0]", "variant").isNotNull()
-    )
+    # The parser stops at the end of the first value. Inside an array, what
+    # follows the text's value must go on with "]" to be missed, inside an
+    # object with "}", so text that passes both has nothing there.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", _STRICT)
+    return (F.size(listed) == 1) & named["v"].isNotNull()
 
 
 def is_json_object(c: ColumnOrName) -> Column:

@@ -72,12 +72,16 @@ def stratified_sample(kept: DataFrame, fraction: float = 0.01, seed: int = 42,
     """Bernoulli sample of rows within every country.
 
     Each row is kept independently with probability ``fraction`` (or the
-    country's entry in ``fractions``); repeats are separate items. The same
-    seed over the same input files gives the same sample.
+    country's entry in ``fractions``); repeats are separate items. ``kept``
+    must come from stored files: the same seed over the same files gives the
+    same sample.
     """
     p = F.lit(fraction)
     if fractions:
         mapping = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         p = F.coalesce(mapping[F.col("country")], p)
     cols = kept.columns
-    return kept.where(F.rand(seed) < p).select(*cols)
+    # A number in [0, 1) for each stored row, which does not depend on how the
+    # files are split into tasks.
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return kept.where(F.shiftrightunsigned(place, 11) / float(1 << 53) < p).select(*cols)

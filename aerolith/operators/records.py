@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.text import is_json_object, utf8_text
 from aerolith.functions.time import floor_unix_seconds
@@ -46,9 +47,38 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def parse_envelope(text: Column) -> Column:
-    """Typed envelope struct; ill-typed fields become NULL, the rest is kept."""
-    return F.from_json(text, ENVELOPE_SCHEMA, _JSON_OPTIONS)
+def _loose(kind: T.DataType) -> T.DataType:
+    """The schema to read first: texts with their JSON type, list elements unread."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _loose(f.dataType)) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(T.StringType())
+    return T.VariantType() if isinstance(kind, T.StringType) else kind
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    """What was read by :func:`_loose`, in its declared type.
+
+    Numbers and objects are no text, and an element that does not fit its list
+    is an element without values.
+    """
+    if isinstance(kind, T.StructType):
+        fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda x: _typed(F.from_json(x, _loose(kind.elementType), _JSON_OPTIONS), kind.elementType))
+    if isinstance(kind, T.StringType):
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return value
+
+
+def parse_envelopes(messages: DataFrame, text: str = "value") -> DataFrame:
+    """Add ``env``, the typed envelope; NULL unless ``text`` is one JSON object.
+
+    A field whose JSON type does not fit is NULL, the rest is kept.
+    """
+    loose = F.when(is_json_object(text), F.from_json(text, _loose(ENVELOPE_SCHEMA), _JSON_OPTIONS))
+    return messages.withColumn("_loose", loose).withColumn("env", _typed(F.col("_loose"), ENVELOPE_SCHEMA)).drop("_loose")
 
 
 def parsed_records(records: DataFrame, keep: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
@@ -65,9 +95,7 @@ def parsed_records(records: DataFrame, keep: tuple[str, ...] = (), dedupe: bool
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
     )
-    return base.withColumn(
-        "env", F.when(is_json_object("value"), parse_envelope(F.col("value")))
-    )
+    return parse_envelopes(base)
 
 
 def explode_items(parsed: DataFrame, array_path: str, *cols: str, pos: str = "_pos", item: str = "item") -> DataFrame:
@@ -196,7 +224,8 @@ def late_messages(records: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
 def partition_key_skew(records: DataFrame) -> DataFrame:
     """Records and value bytes per (partition, key), with each group's share."""
-    grouped = records.groupBy("partition", "key").agg(
+    # Keys that differ only in invalid bytes decode to the same text.
+    grouped = records.withColumn("key", utf8_text("key")).groupBy("partition", "key").agg(
         F.count(F.lit(1)).alias("records"),
         F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
@@ -205,7 +234,7 @@ def partition_key_skew(records: DataFrame) -> DataFrame:
     total = records.select(F.count(F.lit(1))).scalar()
     return grouped.select(
         "partition",
-        utf8_text("key").alias("key"),
+        "key",
         "records",
         "value_bytes",
         (F.col("records") / total).alias("share"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aerolith.operators import observations as ops
 from aerolith.sinks.results import replace_tables
 from aerolith.sources.tables import read_table
-from aerolith.workspace import job_dir
+from aerolith.workspace import job_dir, source_tag
 
 
 def analysis_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -34,7 +34,7 @@ def refresh_result_tables(spark: SparkSession, data_dir: str, location: str | No
 
     Returns one row per table with the rows it holds afterwards.
     """
-    target = location or job_dir(spark, "published")
+    target = location or job_dir(spark, "published", source_tag(spark, data_dir))
     return replace_tables(spark, analysis_results(spark, data_dir), target, fmt, options)
 
 

@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.operators import records as ops
 from aerolith.sinks.tables import write_table
-from aerolith.sources.tables import read_table
-from aerolith.workspace import job_dir
+from aerolith.sources.tables import read_table, table_path
+from aerolith.workspace import job_dir, source_tag
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "air_messages")
 
 
+def _default_target(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A folder for each input, so results of several inputs can be read side by side."""
+    return job_dir(spark, "backfill", source_tag(spark, table_path(data_dir, "air_messages")), table)
+
+
 def decode_message_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record key and value as UTF-8 text with the record time, every row."""
     return ops.decode_records(_records(spark, data_dir))
@@ -23,18 +28,18 @@ def backfill_ingest_observations(spark: SparkSession, data_dir: str,
                                  target: str | None = None) -> DataFrame:
     """Load every record into the observation table in one batch.
 
-    The table at ``target`` (default: ``observations`` under the shared
-    folder) is replaced, so a rerun leaves the same rows. Returns the table
+    The table at ``target`` (default: a folder of this input under the
+    shared one) is replaced, so a rerun leaves the same rows. Returns the table
     as written.
     """
-    path = target or job_dir(spark, "backfill", "observations")
+    path = target or _default_target(spark, data_dir, "observations")
     observations = ops.records_to_observations(_records(spark, data_dir))
     return write_table(observations, path, mode="overwrite")
 
 
 def rejected_messages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Records that give no observation row, with the reason, as a table."""
-    path = target or job_dir(spark, "backfill", "rejected_messages")
+    path = target or _default_target(spark, data_dir, "rejected_messages")
     return write_table(ops.rejected_records(_records(spark, data_dir)), path, mode="overwrite")
 
 

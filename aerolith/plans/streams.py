@@ -3,12 +3,12 @@ incremental aggregates, run to completion over the stored records.
 
 The stream keeps its checkpoint and tables under the shared folder, in a
 sub-folder named after the source, so running a job again resumes the same
-stream: records already processed are not read again.
+stream: records already processed are not read again. A source file that was
+replaced is another source and is read from its start.
 """
 
 from __future__ import annotations
 
-import hashlib
 import threading
 from dataclasses import dataclass
 
@@ -19,7 +19,7 @@ from aerolith.sources.messages import read_record_stream
 from aerolith.sources.tables import table_path
 from aerolith.streaming import aggregates as agg
 from aerolith.streaming.ingest import ObservationTable, QuarantineTable, start_ingest
-from aerolith.workspace import job_dir
+from aerolith.workspace import job_dir, source_tag
 
 BURST_GAP_SECONDS = 120.0
 
@@ -47,8 +47,7 @@ class IngestTables:
 
 
 def ingest_root(spark: SparkSession, source: str) -> str:
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    return job_dir(spark, "stream-ingest-v2", tag)
+    return job_dir(spark, "stream-ingest-v2", source_tag(spark, source))
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str | None = None,

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.schemas import RECORD_SCHEMA
 
+MAX_FILE_AGE = "36500d"
+
 
 def read_records(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Batch read of stored message records."""
@@ -32,6 +34,8 @@ def read_record_stream(spark: SparkSession, source: str = "parquet", path: str |
     if source == "kafka":
         opts.setdefault("startingOffsets", "earliest")
         return spark.readStream.format("kafka").options(**opts).load()
+    # By default a file source skips files that are a week older than the newest.
+    opts.setdefault("maxFileAge", MAX_FILE_AGE)
     reader = spark.readStream.format(source).schema(RECORD_SCHEMA).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -7,6 +7,7 @@ Only a local session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -47,6 +48,20 @@ def job_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return path
 
 
+def source_tag(spark: SparkSession, path: str) -> str:
+    """A short name for what is stored at ``path``.
+
+    A single file gets another name once it is replaced; a folder, which may
+    grow, keeps its name.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    state = ""
+    if fs.exists(hpath) and (status := fs.getFileStatus(hpath)).isFile():
+        state = f"|{status.getLen()}|{status.getModificationTime()}"
+    return hashlib.sha1(f"{path}{state}".encode()).hexdigest()[:16]
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python can open a local path."""
     if path.startswith("file:"):

@@ -78,3 +78,29 @@ def test_exact_mean_half_cases(spark):
     got = {r.g: r.m for r in df.groupBy("g").agg(exact_mean("x").alias("m")).collect()}
     # 0.075 -> 0.1 and 0.225 -> 0.2 when computed exactly; none -> NULL.
     assert got == {"a": 0.1, "b": 0.2, "c": None}
+
+
+def test_exact_mean_keeps_small_places(spark):
+    from aerolith.functions.numeric import exact_mean
+    df = spark.createDataFrame([(0.0499999,), (0.0499999,)], "x double")
+    assert df.agg(exact_mean("x")).first()[0] == 0.0
+    assert df.agg(exact_mean("x", None)).first()[0] == 0.0499999
+
+
+def test_single_json_object(spark):
+    from aerolith.functions.text import is_json_object
+    cases = {'{"a":1}': True, ' {"a":1,"a":2} ': True, '{"a":1}] junk': False, '{"a":1}} junk': False, '{"a":1},{"b":2}': False,
+             '{"a":1},"b":2': False, '{"a":1': False, "{'a':1}": False, '{"a":NaN}': False, "[1]": False, "": False, None: False}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert [r[0] for r in df.select(is_json_object("t")).collect()] == list(cases.values())
+
+
+def test_ill_typed_fields_and_items(spark):
+    from aerolith.operators.records import records_to_observations
+    # Made-up message: a number in the item list, a number for a name, an object for a country.
+    value = (b'{"pollution":{"list":[5,{"dt":7,"components":{"pm10":"x","no":2.5}}]},'
+             b'"weather":{"name":123,"sys":{"country":{"a":1}},"weather":[{"description":"rain"}]}}')
+    df = spark.createDataFrame([(b"PL", value, "t", 0, 1)], "key binary, value binary, topic string, partition int, offset bigint")
+    rows = records_to_observations(df.selectExpr("*", "timestamp'2025-01-01' AS timestamp", "0 AS timestampType")).collect()
+    assert sorted((r.pollution_dt is None, r.NO, r.PM10, r.location_name, r.sys_country, r.weather_description) for r in rows) == [
+        (False, 2.5, None, None, None, "rain"), (True, None, None, None, None, "rain")]

@@ -150,13 +150,36 @@ def test_stratified_sample_bounds(spark, sf_small):
         assert abs(k - 0.05 * n) <= 4 * math.sqrt(0.05 * 0.95 * n) + 1
 
 
+def _distance_km(lat1, lon1, lat2, lon2):
+    a, b, c, d = (math.radians(v) for v in (lat1, lon1, lat2, lon2))
+    h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+
+
 @pytest.mark.parametrize("cell_deg", [1.0, 5.0])
-def test_grid_search_equals_listed_scan(spark, odd_dir, cell_deg):
-    from aerolith.operators.spatial import nearest_by_grid, nearest_capital, readable_capitals
-
-    kept = kept_observations(read_table(spark, odd_dir, "air_observations"))
-    caps = read_table(spark, odd_dir, "capital_cities")
-    listed = nearest_capital(kept, caps).toPandas()
-    locations = kept.where("Lat IS NOT NULL AND Lon IS NOT NULL").select("Lat", "Lon").distinct()
-    grid = nearest_by_grid(locations, readable_capitals(caps), cell_deg=cell_deg).toPandas()
-    assert_same_rows(grid, listed, rel=1e-12)
+def test_nearest_capital_equals_full_scan(spark, cell_deg):
+    from aerolith.operators.spatial import nearest_capital
+
+    # Capitals at a pole and beside the date line are made up for the test.
+    caps = [("Pole", "90", "0"), ("East", "10", "179.5"), ("Home", "52.2", "21.0"), (None, "52.2", "21.0"), ("South", "-90", "12")]
+    places = [(88.0, 170.0), (11.0, -179.9), (52.0, 20.0), (0.0, 0.0), (-89.9, -60.0), (90.0, 33.0)]
+    kept = spark.createDataFrame(places, "Lat double, Lon double")
+    table = spark.createDataFrame(caps, "capital string, capital_lat string, capital_lng string")
+    got = {(r.Lat, r.Lon): (r.capital, r.distance_km) for r in nearest_capital(kept, table, cell_deg=cell_deg).collect()}
+    assert len(got) == len(places)
+    for lat, lon in places:
+        best = min((_distance_km(lat, lon, float(c[1]), float(c[2])), c[0] is None, c[0] or "") for c in caps)
+        assert got[lat, lon][0] == best[2] and got[lat, lon][1] == pytest.approx(best[0], abs=1e-6)
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf_small):
+    from aerolith.operators.approx import stratified_sample
+
+    ids = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("64m", "200k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        kept = kept_observations(read_table(spark, sf_small, "air_observations"))
+        ids.append(sorted(map(tuple, stratified_sample(kept, 0.05).select("timestamp", "Lat", "Lon").collect())))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert ids[0] and ids[0] == ids[1]

@@ -166,3 +166,28 @@ def test_compaction_keeps_every_row_once(spark, tmp_path):
     assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(5)]
     assert compact(spark, tables.observations.path, OBSERVATION_SCHEMA) == 2
     assert sorted(r.Lon for r in tables.observations.read(spark).collect()) == [20.0 + i for i in range(5)]
+
+
+def test_old_and_replaced_files_are_read(spark, sf_tiny, tmp_path):
+    import os
+    import shutil
+    import time
+
+    from aerolith.plans.streams import run_ingest
+
+    def rows(path):
+        return run_ingest(spark, str(path)).observations.read(spark).count()
+
+    source = f"{sf_tiny}/air_messages.parquet"
+    folder = tmp_path / "messages"
+    folder.mkdir()
+    for name, days in (("a", 0), ("b", 30)):
+        spark.read.parquet(source).where(f"offset % 2 = {int(name == 'b')}").toPandas().to_parquet(
+            folder / f"{name}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+        os.utime(folder / f"{name}.parquet", (time.time() - days * 86_400,) * 2)
+    one = tmp_path / "one.parquet"
+    shutil.copy(folder / "a.parquet", one)
+    half = rows(one)
+    shutil.copy(source, one)
+    assert 0 < half < rows(one)
+    assert rows(folder) == rows(one)
