@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from aerolith.workspace import job_dir
 
-_SPACES = r"' \t\n\u000b\f\r'"
+_SPACES = r"' \t\n\u000b\u000c\r'"
 _GAP = r"'[\\x20\\x09-\\x0D]+'"
 
 
