@@ -38,7 +38,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out of training."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    weights = fit_toxicity(docs.where(_fold(F.col("doc_id")) != 0).join(labels, "doc_id"))
+    weights = fit_toxicity(docs, labels.where(_fold(F.col("doc_id")) != 0))
     scored = docs.select("doc_id", (_fold(F.col("doc_id")) == 0).alias("held_out"),
                          toxicity_score(F.col("text"), weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

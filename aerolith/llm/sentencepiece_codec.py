@@ -27,7 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 _SPACE = "▁"
 _NONE = -1
-_KEPT_WORDS = 1_000_000  # words that a process remembers, about 150 MB
+_KEPT_WORDS = 400_000  # words that a process remembers, about 100 MB
 
 
 class _Lookup:

@@ -54,6 +54,12 @@ def _train(bits: int, passes: int, rate: float, smoothing: float, l1: float, l2:
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(label, slots.values.to_numpy()) for b in batches
                 for label, slots in zip(b["label"].to_pylist(), b["slots"])]
+        # A visit moves a slot by less than one while it has no weight, so slots
+        # of too few texts can never leave zero.
+        texts = np.zeros(1 << bits, np.int64)
+        for _, slots in rows:
+            texts[slots] += 1
+        rows = [(label, slots[texts[slots] * passes > l1]) for label, slots in rows]
         # The last slot is the intercept, which is not drawn to zero.
         z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
         weigh = np.full(len(z), l1)
@@ -77,28 +83,28 @@ def _train(bits: int, passes: int, rate: float, smoothing: float, l1: float, l2:
     return of_batches
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic", max_rows: int = 20_000,
                  bits: int = 20, passes: int = 5, rate: float = 0.5, smoothing: float = 1.0,
                  l1: float = 6.0, l2: float = 0.1) -> np.ndarray:
-    """Weights of a classifier learned from labelled texts.
+    """Weights of a classifier learned from the texts that ``labels`` marks.
 
-    Learns from at most ``max_rows`` rows, those with the smallest hash of
-    text and label, which is a random choice that reruns repeat. Rows without
-    a label are skipped, null texts count as empty. ``l1`` should exceed
+    ``labels`` has the id and a label of 0 or 1. At most ``max_rows`` labels
+    are used, those with the smallest hash of their id, which is a random
+    choice that reruns repeat. Null ids and labels are skipped, null texts
+    count as empty. ``l1`` should exceed
     ``passes``, so that a word seen in one text alone gets no weight. Returns 2**``bits``
     weights and the intercept; without any labelled row all are 0, which
     scores every text 0.5.
     """
-    rows = (labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("double").alias("label"))
-            .where("label is not null").withColumn("order", F.xxhash64("text", "label")))
-    # The rank is found without the texts, then only the chosen rows are read as features.
-    last = rows.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).dropna()
+              .withColumn("order", F.xxhash64("id", "label")).orderBy("order").limit(max_rows))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     weights = np.zeros((1 << bits) + 1)
-    if last is None:
-        return weights
-    learned = (rows.where(F.col("order") <= last)
+    # The chosen labels are few by definition; the texts stay where they are read.
+    learned = (texts.join(F.broadcast(chosen), "id").select("text", "label", "order")
                .mapInArrow(_features(bits), "label double, order bigint, slots array<int>")
-               .orderBy("order").coalesce(1)
+               .repartition(1).sortWithinPartitions("order")
                .mapInArrow(_train(bits, passes, rate, smoothing, l1, l2), "slot bigint, weight double"))
     for slot, weight in learned.collect():  # at most one row per slot
         weights[slot] = weight

@@ -24,8 +24,7 @@ from aerolith.workspace import job_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, learned from the labelled ones, does not call toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    weights = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), weights) < 0.5)
 
 
