@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.words import combine, word_fingerprints
+from aerolith.llm.words import combine, slices, word_fingerprints
 
 _SKIP = np.uint64(0xA5A5A5A5A5A5A5A5)
 
@@ -40,7 +40,7 @@ def _distinct(slots: np.ndarray, owners: np.ndarray, bits: int) -> tuple[np.ndar
 
 def _features(bits: int):
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(s.start, s.stop - s.start) for b in batches for s in slices(b["text"])):
             slots, owners = _distinct(*_slots(batch["text"], bits), bits)
             ends = np.searchsorted(owners, np.arange(batch.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slots, pa.int32()))
@@ -116,12 +116,15 @@ def toxicity_score(text: Column, weights: np.ndarray) -> Column:
     bits = (len(weights) - 1).bit_length() - 1
     kept = weights.astype(np.float32)
 
-    @F.arrow_udf("double")
-    def of_batch(texts: pa.Array) -> pa.Array:
+    def scores(texts: pa.Array) -> np.ndarray:
         slots, owners = _slots(texts, bits)
         used = kept[slots] != 0
         slots, owners = _distinct(slots[used], owners[used], bits)
         total = np.bincount(owners, weights[slots], len(texts)) + weights[-1]
-        return pa.array(1.0 / (1.0 + np.exp(-np.clip(total, -35, 35))))
+        return 1.0 / (1.0 + np.exp(-np.clip(total, -35, 35)))
+
+    @F.arrow_udf("double")
+    def of_batch(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(scores(texts[s]) for s in slices(texts))]))
 
     return of_batch(text)

@@ -9,6 +9,8 @@ words share one with a chance near 2**-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,6 +58,20 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return all_bytes[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, most_bytes: int = 1 << 22) -> Iterator[slice]:
+    """Ranges of texts of about ``most_bytes`` together, one text at least.
+
+    Work that needs several numbers for each word goes range by range, which
+    bounds its memory whatever the batch holds.
+    """
+    _, offsets = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most_bytes, "right")) - 1)
+        yield slice(at, to)
+        at = to
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and past-the-end byte of every word, and the n + 1 word offsets of the texts."""
     filled = ~_SPACE[data]
