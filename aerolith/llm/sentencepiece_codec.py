@@ -25,6 +25,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from aerolith.llm.words import slices
+
 _SPACE = "▁"
 _NONE = -1
 _KEPT_WORDS = 400_000  # words that a process remembers, about 100 MB
@@ -308,9 +310,10 @@ def encode_batch(path: str, texts: pa.Array) -> pa.Array:
     if len(known.index) > _KEPT_WORDS:
         known.clear()
     number, used = known.index.__getitem__, []
-    for text in texts.to_pylist():
-        units = _units(known.model, text) if text else []
-        used.append(np.fromiter(map(number, units), np.int32, len(units)))
+    for some in slices(texts):
+        for text in texts[some].to_pylist():
+            units = _units(known.model, text) if text else []
+            used.append(np.fromiter(map(number, units), np.int32, len(units)))
     known.catch_up()
     # Some texts at a time, which bounds the working arrays.
     parts = [_look_up(known, used[at:at + 500]) for at in range(0, len(used), 500)]
