@@ -305,19 +305,20 @@ def _encoded(path: str) -> _Encoded:
 
 
 def encode_batch(path: str, texts: pa.Array) -> pa.Array:
-    """Piece ids of every text."""
-    known = _encoded(path)
+    """Piece ids of every text. Some texts at a time, which bounds the memory."""
+    parts = [_encode_some(_encoded(path), texts[some]) for some in slices(texts, 1 << 23)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _encode_some(known: _Encoded, texts: pa.Array) -> pa.Array:
     if len(known.index) > _KEPT_WORDS:
         known.clear()
     number, used = known.index.__getitem__, []
-    for some in slices(texts):
-        for text in texts[some].to_pylist():
-            units = _units(known.model, text) if text else []
-            used.append(np.fromiter(map(number, units), np.int32, len(units)))
+    for text in texts.to_pylist():
+        units = _units(known.model, text) if text else []
+        used.append(np.fromiter(map(number, units), np.int32, len(units)))
     known.catch_up()
-    # Some texts at a time, which bounds the working arrays.
-    parts = [_look_up(known, used[at:at + 500]) for at in range(0, len(used), 500)]
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+    return pa.concat_arrays([_look_up(known, used[at:at + 500]) for at in range(0, len(used), 500)])
 
 
 def _look_up(known: _Encoded, used: list[np.ndarray]) -> pa.Array:
