@@ -52,14 +52,16 @@ def _features(bits: int):
 def _train(bits: int, passes: int, rate: float, smoothing: float, l1: float, l2: float):
     """FTRL-proximal over the rows of one table, in their order."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("label", pa.float64()), ("order", pa.int64()), ("slots", pa.list_(pa.int32()))]))
-        labels, lists = table["label"].to_pylist(), table["slots"].combine_chunks()
-        slots, ends = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+        labels, rows, texts_with = [], [], np.zeros(1 << bits, np.int32)
+        for batch in batches:
+            labels += batch["label"].to_pylist()
+            for slots in batch["slots"]:
+                rows.append(slots.values.to_numpy())
+                texts_with[rows[-1]] += 1  # a text names each of its slots once
         # A visit moves a slot by less than one while it has no weight, so slots
         # of too few texts can never leave zero.
-        used = np.bincount(slots, minlength=1 << bits)[slots] * passes > l1
-        slots, ends = slots[used], np.concatenate(([0], np.cumsum(used)))[ends].tolist()
-        del table, lists, used
+        useful = texts_with * passes > l1
+        rows = [slots[useful[slots]] for slots in rows]
         # The last slot is the intercept, which is not drawn to zero.
         z, n = np.zeros((1 << bits) + 1), np.zeros((1 << bits) + 1)
         weigh = np.full(len(z), l1)
@@ -70,8 +72,8 @@ def _train(bits: int, passes: int, rate: float, smoothing: float, l1: float, l2:
             return -np.sign(z[i]) * pull / ((smoothing + np.sqrt(n[i])) / rate + l2)
 
         for _ in range(passes):
-            for row, label in enumerate(labels):
-                i = np.append(slots[ends[row]:ends[row + 1]], len(z) - 1)
+            for slots, label in zip(rows, labels):
+                i = np.append(slots, len(z) - 1)
                 w = weights(i)
                 error = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -35, 35))) - label
                 z[i] += error - (np.sqrt(n[i] + error * error) - np.sqrt(n[i])) / rate * w
