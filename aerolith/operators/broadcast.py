@@ -1,10 +1,11 @@
-"""Size-checked broadcast of lookup tables.
+"""Size-checked broadcast of small tables.
 
-A lookup read from storage is broadcast only after counting it: past the
-bound the join is left to the planner, which shuffles both sides on the join
-key. Tables derived from the data (aggregates) are not counted, which would
-cost an extra pass; their joins carry no hint, and adaptive execution
-broadcasts them only after measuring their shuffle output.
+A lookup, or an aggregate with a row per country, is broadcast only after
+counting it: past the bound the join is left to the planner, which shuffles
+both sides on the join key. For an aggregate the count costs a pass over its
+grouping column, far less than a shuffle of all rows. Aggregates that grow with
+the data carry no hint; adaptive execution broadcasts them only after measuring
+their shuffle output.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from aerolith.config import POLLUTANTS
 from aerolith.functions.time import day_of_unix_seconds
-from aerolith.operators.records import explode_items, parsed_records
+from aerolith.operators.records import explode_items, once_per_record, parsed_records
 
 AQI_FEATURES = ("temperature", "pressure", "humidity", "visibility", "wind_speed", "cloudiness",
                 "lat", "lon", "month", "hour")
@@ -29,7 +29,7 @@ def aqi_examples(records: DataFrame) -> DataFrame:
     ``holdout`` puts about a fifth of the records aside by a hash of their
     position, so the split is the same on every run and every cluster.
     """
-    parsed = parsed_records(records, keep=("topic", "partition", "offset"))
+    parsed = once_per_record(parsed_records(records), "env")
     items = explode_items(parsed, "env.pollution.list", "topic", "partition", "offset", "env",
                           pos="item_no", item="item")
     w = F.col("env.weather")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.config import WEATHER_FACTORS
+from aerolith.operators.broadcast import bounded_broadcast
 from aerolith.operators.observations import correlations, with_cell
 
 
@@ -64,15 +65,14 @@ def zscore_anomalies(kept: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their country's mean.
 
     Country statistics come from one aggregation and are joined back, so a
-    large country is never gathered into one window task. The statistics
-    table's size is only known at run time; adaptive execution broadcasts it
-    once measured small.
+    large country is never gathered into one window task. They are broadcast
+    after a check of their number, which leaves the readings where they are.
     """
     rows = kept.where(F.col("PM10").isNotNull())
     stats = rows.groupBy("country").agg(F.avg("PM10").alias("_m"), F.stddev_pop("PM10").alias("_s")).where(
         F.col("_s") > 0
     )
-    joined = rows.join(stats, "country")
+    joined = rows.join(bounded_broadcast(stats), "country")
     z = (F.col("PM10") - F.col("_m")) / F.col("_s")
     return joined.select("timestamp", "country", "Lat", "Lon", "pollution_dt", "PM10", z.alias("z")).where(
         F.abs(F.col("z")) > threshold
@@ -90,9 +90,9 @@ def impute_pm10(obs: DataFrame) -> DataFrame:
     """Fill NULL PM10 from the 0.1-degree cell mean, else the country mean.
 
     Only rows with a missing value are joined to the mean tables; complete
-    rows pass through untouched. The mean tables are aggregates whose size is
-    measured at run time, when adaptive execution picks a broadcast or a
-    shuffled join. ``imputed`` marks filled values.
+    rows pass through untouched. The country means are broadcast after a check
+    of their number; the cell means, which grow with the area covered, are
+    left to adaptive execution. ``imputed`` marks filled values.
     """
     cols = obs.columns
     cells = with_cell(obs)
@@ -104,7 +104,7 @@ def impute_pm10(obs: DataFrame) -> DataFrame:
             cell_means.withColumnRenamed("lat_int", "_li").withColumnRenamed("lon_int", "_lo"),
             F.col("lat_int").eqNullSafe(F.col("_li")) & F.col("lon_int").eqNullSafe(F.col("_lo")), "left",
         )
-        .join(country_means.withColumnRenamed("country", "_c"),
+        .join(bounded_broadcast(country_means.withColumnRenamed("country", "_c")),
               F.col("country").eqNullSafe(F.col("_c")), "left")
         .withColumn("PM10", F.coalesce(F.col("_cell_mean"), F.col("_country_mean")))
         .withColumn("imputed", F.col("PM10").isNotNull())

@@ -2,8 +2,8 @@
 
 The pipeline from a raw record to observation rows is
 
-    records -> distinct by (topic, partition, offset) -> decode key/value
-            -> parse the envelope against a declared schema
+    records -> decode key/value -> parse the envelope against a declared schema
+            -> distinct by (topic, partition, offset) and what is needed of it
             -> explode pollution items -> 27 flat columns
 
 and runs without Python on the executors. The same functions serve batch
@@ -81,23 +81,28 @@ def parse_envelopes(messages: DataFrame, text: str = "value") -> DataFrame:
     return messages.withColumn("_loose", loose).withColumn("env", _typed(F.col("_loose"), ENVELOPE_SCHEMA)).drop("_loose")
 
 
-def parsed_records(records: DataFrame, keep: tuple[str, ...] = (), dedupe: bool = True) -> DataFrame:
-    """Distinct records with decoded ``key``, ``value`` text and ``env``.
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Records with decoded ``key``, ``value`` text and ``env``, replays included.
 
     ``env`` is NULL unless the value is a single well-formed JSON object.
-    ``keep`` names extra record columns to carry along; ``dedupe=False``
-    skips the position de-duplication for input that is already distinct.
     """
-    cols = ["key", "value", "timestamp", *keep]
-    source = distinct_records(records) if dedupe else records
-    base = source.select(
-        *[c for c in cols if c not in ("key", "value")],
+    base = records.select(
+        *RECORD_KEY,
+        "timestamp",
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
     )
     return parse_envelopes(base)
 
 
+def once_per_record(parsed: DataFrame, *cols: Column | str) -> DataFrame:
+    """``cols`` of every parsed record, with its position, time and key; replays count once.
+
+    Only these columns and a hash of the message text are shuffled, never the text.
+    """
+    return parsed.select(*RECORD_KEY, "timestamp", "key", F.xxhash64("value").alias("_text"), *cols).distinct()
+
+
 def explode_items(parsed: DataFrame, array_path: str, *cols: str, pos: str = "_pos", item: str = "item") -> DataFrame:
     """One row per element of the array at ``array_path``; none for empty or NULL arrays.
 
@@ -149,16 +154,16 @@ def flatten_envelopes(parsed: DataFrame) -> DataFrame:
 
 def records_to_observations(records: DataFrame) -> DataFrame:
     """Raw message records to the flat observation table."""
-    return flatten_envelopes(parsed_records(records))
+    return flatten_envelopes(once_per_record(parsed_records(records), "env"))
 
 
-def rejected_records(records: DataFrame, dedupe: bool = True) -> DataFrame:
+def rejected_records(records: DataFrame) -> DataFrame:
     """Records that give no observation row, with the reason.
 
     ``not_json``: value NULL, empty, not standard JSON or not an object.
     ``no_items``: pollution or its list missing, NULL, not an array or empty.
     """
-    return reject_reasons(parsed_records(records, keep=("topic", "partition", "offset"), dedupe=dedupe))
+    return reject_reasons(parsed_records(records)).distinct()
 
 
 def reject_reasons(parsed: DataFrame) -> DataFrame:
@@ -208,12 +213,11 @@ def producer_retries(records: DataFrame) -> DataFrame:
 
 def late_messages(records: DataFrame, late_after_s: int = 3600) -> DataFrame:
     """Per key: parsed messages, how many arrived late, and the worst lateness."""
-    parsed = parsed_records(records)
     latest_dt = F.array_max(F.transform(F.col("env.pollution.list"), lambda i: i["dt"]))
     lateness = floor_unix_seconds("timestamp") - latest_dt
     # Counting non-NULL values instead of filtering keeps the parse in one
     # projection (a filter would be pushed below it and parse again).
-    per_record = parsed.select("key", lateness.alias("lateness_s"))
+    per_record = once_per_record(parsed_records(records), lateness.alias("lateness_s"))
     out = per_record.groupBy("key").agg(
         F.count("lateness_s").alias("records"),
         F.count_if(F.col("lateness_s") > late_after_s).alias("late"),
@@ -243,17 +247,17 @@ def partition_key_skew(records: DataFrame) -> DataFrame:
 
 def items_by_key_and_aqi(records: DataFrame) -> DataFrame:
     """Pollution items per (key, air-quality index)."""
-    parsed = parsed_records(records)
-    items = explode_items(parsed, "env.pollution.list", "key")
-    return items.groupBy("key", F.col("item.main.aqi").alias("aqi")).agg(
+    aqis = F.transform(F.col("env.pollution.list"), lambda i: i["main"]["aqi"]).alias("aqis")
+    items = explode_items(once_per_record(parsed_records(records), aqis), "aqis", "key", item="aqi")
+    return items.groupBy("key", "aqi").agg(
         F.count(F.lit(1)).alias("items")
     )
 
 
 def weather_condition_counts(records: DataFrame) -> DataFrame:
     """Every reported weather condition, with record and first-position counts."""
-    parsed = parsed_records(records, keep=("topic", "partition", "offset"))
-    conds = explode_items(parsed, "env.weather.weather", "topic", "partition", "offset", pos="pos", item="c").select(
+    parsed = once_per_record(parsed_records(records), F.col("env.weather.weather").alias("conditions"))
+    conds = explode_items(parsed, "conditions", "topic", "partition", "offset", pos="pos", item="c").select(
         "topic", "partition", "offset", "pos",
         F.col("c.id").alias("condition_id"),
         F.col("c.main").alias("main"),

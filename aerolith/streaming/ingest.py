@@ -52,7 +52,7 @@ class Batch:
     def parsed(self) -> DataFrame:
         """Decoded and parsed records (``key``, ``value``, ``env`` and position), cached."""
         if self._parsed is None:
-            self._parsed = parsed_records(self.records, keep=RECORD_KEY, dedupe=False).persist(
+            self._parsed = parsed_records(self.records).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
         return self._parsed
