@@ -18,11 +18,18 @@ from pyspark.sql.window import Window
 from aerolith.config import POLLUTANTS
 from aerolith.functions.time import day_of_unix_seconds
 from aerolith.operators.records import explode_items, once_per_record, parsed_records
+from aerolith.sinks.tables import write_table
+from aerolith.workspace import job_dir
 
 AQI_FEATURES = ("temperature", "pressure", "humidity", "visibility", "wind_speed", "cloudiness",
                 "lat", "lon", "month", "hour")
 
 
+def _stored(examples: DataFrame, name: str) -> DataFrame:
+    """The examples as a table of this run, which every training pass reads instead of the raw data."""
+    return write_table(examples, job_dir(examples.sparkSession, name, fresh=True))
+
+
 def aqi_examples(records: DataFrame) -> DataFrame:
     """One labelled example per pollution item: weather and place -> aqi.
 
@@ -59,7 +66,7 @@ def aqi_classifier(records: DataFrame, trees: int = 20, depth: int = 6, seed: in
     held-out items with their true ``aqi``, the ``prediction`` and
     ``correct``.
     """
-    ex = aqi_examples(records)
+    ex = _stored(aqi_examples(records), "aqi-examples")
     feats = list(AQI_FEATURES)
     filled = [f"{c}_f" for c in feats]
     pipeline = Pipeline(stages=[
@@ -86,7 +93,7 @@ def location_profiles(obs: DataFrame) -> DataFrame:
 
 def profile_clusters(obs: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """Cluster locations by their standardised pollutant profile (k-means)."""
-    prof = location_profiles(obs)
+    prof = _stored(location_profiles(obs), "location-profiles")
     feats = list(POLLUTANTS)
     filled = [f"{c}_f" for c in feats]
     pipeline = Pipeline(stages=[
@@ -127,7 +134,7 @@ def forecast_next_day(kept: DataFrame) -> DataFrame:
     weather to tomorrow's mean; it is trained on every country-day whose next
     calendar day has readings and applied to each country's latest day.
     """
-    series = daily_country_series(kept)
+    series = _stored(daily_country_series(kept), "daily-series")
     feats = list(FORECAST_FEATURES)
     filled = [f"{c}_f" for c in feats]
     train = series.where(F.col("next_d") == F.col("d") + 1).withColumn("label", F.col("next_pm10"))
@@ -153,7 +160,7 @@ def forecast_backtest(kept: DataFrame, holdout_days: int = 14) -> DataFrame:
     one row: ``cases``, ``mae`` of the model and ``mae_persistence`` of
     predicting tomorrow's mean with today's.
     """
-    series = daily_country_series(kept).where(F.col("next_d") == F.col("d") + 1).withColumn(
+    series = _stored(daily_country_series(kept), "daily-series").where(F.col("next_d") == F.col("d") + 1).withColumn(
         "label", F.col("next_pm10")
     )
     cutoff = series.select(F.max("d")).scalar() - F.lit(holdout_days)

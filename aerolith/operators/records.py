@@ -66,7 +66,9 @@ def _typed(value: Column, kind: T.DataType) -> Column:
         fields = [_typed(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, T.ArrayType):
-        return F.transform(value, lambda x: _typed(F.from_json(x, _loose(kind.elementType), _JSON_OPTIONS), kind.elementType))
+        # Two steps, so that an element is read once and not for each of its fields.
+        read = F.transform(value, lambda x: F.from_json(x, _loose(kind.elementType), _JSON_OPTIONS))
+        return F.transform(read, lambda x: _typed(x, kind.elementType))
     if isinstance(kind, T.StringType):
         return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
     return value
