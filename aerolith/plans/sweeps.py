@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolith.operators import sweeps as ops
+from aerolith.sinks.messages import publish_messages
+from aerolith.sinks.tables import write_table
 from aerolith.sources.tables import read_table
+from aerolith.workspace import job_dir
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +24,18 @@ def sweep_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.grid_points(_schedule(spark, data_dir))
 
 
-def assemble_sweep_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One keyed message per point with successful pollution and weather replies."""
-    return ops.assemble_messages(_responses(spark, data_dir))
+def assemble_sweep_messages(spark: SparkSession, data_dir: str, fmt: str = "parquet", topic: str | None = None,
+                            path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Publish one keyed message per point with successful pollution and weather replies.
+
+    The messages go to the Kafka ``topic`` (``fmt='kafka'``) or to files under
+    ``path``, by default a folder of this run. They are stored before they are
+    published, so the returned table is what was sent.
+    """
+    run = job_dir(spark, "sweep-messages", fresh=True)
+    messages = write_table(ops.assemble_messages(_responses(spark, data_dir)), f"{run}/assembled")
+    publish_messages(messages, fmt, topic=topic, path=path or f"{run}/published", options=options)
+    return messages
 
 
 def sweep_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,9 @@ def test_replay_counts_once(spark):
     doubled = recs.unionByName(recs)
     assert ops.records_to_observations(doubled).count() == 2
     assert ops.replayed_records(doubled).count() == 2
+
+
+@pytest.mark.parametrize("report", [ops.late_messages, ops.items_by_key_and_aqi, ops.weather_condition_counts])
+def test_reports_count_replays_once(spark, report):
+    recs = _records(spark, [_envelope(), _envelope(), "no json"])
+    assert sorted(map(str, report(recs.unionByName(recs)).collect())) == sorted(map(str, report(recs).collect()))

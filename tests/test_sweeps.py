@@ -58,3 +58,11 @@ def test_latency_percentiles_rank_error(spark, sf_small):
             lo = v[max(1, math.floor((q - 0.01) * n)) - 1]
             hi = v[min(n, math.ceil((q + 0.01) * n)) - 1]
             assert lo <= val <= hi
+
+
+def test_assembled_messages_are_published(spark, sf_tiny, tmp_path):
+    topic = str(tmp_path / "topic")
+    messages = sweeps.assemble_sweep_messages(spark, sf_tiny, path=topic).select("key", "value")
+    sent = spark.read.parquet(topic)
+    assert sent.count() == messages.count() > 0
+    assert sent.exceptAll(messages).isEmpty()
