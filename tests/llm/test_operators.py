@@ -291,3 +291,21 @@ def test_shared_passages(spark):
             assert (r.start, r.end, r.other_start, r.other_end, r.similarity) == (70, 130, 70, 130, 1.0)
         if {r.doc_id, r.other_id} == {50, 51}:
             assert 0.85 < r.similarity < 1 and min(r.end - r.start, r.other_end - r.other_start) >= 70
+
+
+def test_edited_passages_are_found(spark):
+    rng = random.Random(5)
+    big = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n):
+        return [rng.choice(big) for _ in range(n)]
+
+    rows = []
+    for i in range(100):
+        passage = text(80)
+        changed = set(rng.sample(range(80), 10))
+        rows += [(2 * i, " ".join(text(40) + passage + text(40)), "s"),
+                 (2 * i + 1, " ".join(text(20) + ["other" if k in changed else w for k, w in enumerate(passage)] + text(60)), "s")]
+    found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert found <= {frozenset((2 * i, 2 * i + 1)) for i in range(100)}
+    assert len(found) >= 95
