@@ -309,3 +309,21 @@ def test_edited_passages_are_found(spark):
     found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
     assert found <= {frozenset((2 * i, 2 * i + 1)) for i in range(100)}
     assert len(found) >= 95
+
+
+def test_passages_of_common_parts_are_found(spark):
+    rng = random.Random(6)
+    big = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n):
+        return [rng.choice(big) for _ in range(n)]
+
+    rows = []
+    for i in range(20):
+        passage = text(80)
+        parts = passage[:45], passage[35:]
+        rows += [(100 * i + k, " ".join(text(30) + passage + text(30)), "s") for k in range(2)]
+        rows += [(100 * i + k, " ".join(text(30) + parts[k % 2] + text(30)), "s") for k in range(2, 82)]
+    found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
+    pairs = {frozenset((100 * i, 100 * i + 1)) for i in range(20)}
+    assert found == pairs
