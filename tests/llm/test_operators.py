@@ -327,3 +327,21 @@ def test_passages_of_common_parts_are_found(spark):
     found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
     pairs = {frozenset((100 * i, 100 * i + 1)) for i in range(20)}
     assert found == pairs
+
+
+def test_passages_with_other_words_between(spark):
+    rng = random.Random(7)
+    big = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n):
+        return [rng.choice(big) for _ in range(n)]
+
+    rows, spans = [], set()
+    for i, (size, gap) in enumerate([(60, 40), (150, 100)] * 10):
+        one, two = text(size), text(size)
+        rows += [(2 * i + k, " ".join(text(30) + one + text(gap) + two + text(30)), "s") for k in range(2)]
+        spans |= {(i, 30, 30 + size), (i, 30 + size + gap, 30 + 2 * size + gap)}
+    found = repeated_passages(documents(spark, rows)).collect()
+    # A chance match may add a word or two at either end.
+    near = {(i, s, e) for i, s, e in spans for r in found if r.doc_id // 2 == i and abs(r.start - s) < 3 and abs(r.end - e) < 3}
+    assert near == spans and len(found) == len(spans)
