@@ -86,7 +86,7 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether it is worth keeping."""
-    return judge_documents(read_table(spark, data_dir, "documents"))
+    return judge_documents(read_table(spark, data_dir, "documents"), with_text=False)
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,6 +200,7 @@ def test_document_quality_equals_counting(spark):
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), repeated, failed)
         assert r.n_lost_words == sum(x.lower().split() == notice.lower().split() for x in lines) * 22 * (i < 40)
         assert r.kept == (not failed and 2 * r.n_lost_words <= len(words))
+        assert r.text == (text if text is None or i >= 40 else "\n".join(x for x in text.split("\n") if x.lower().split() != notice.lower().split()))
     assert got[0].kept and got[44].kept and not got[30].kept
 
 
