@@ -23,8 +23,13 @@ from aerolith.workspace import job_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a classifier, learned from the labelled ones, does not call toxic."""
+    """Documents that a classifier, learned from the labelled ones, does not call toxic.
+
+    All documents stay if none of them has a label.
+    """
     weights = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    if not weights.any():
+        return docs
     return docs.where(toxicity_score(F.col("text"), weights) < 0.5)
 
 
