@@ -36,12 +36,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Ids may repeat or be missing: every row has a key of its own, which is
+    stored with it, and a row without an id stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(docs)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one = docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return one.unionByName(docs.where("doc_id is null"))
+    path = job_dir(spark, "keyed-documents", fresh=True)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("row_key", key).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    chosen = near_duplicate_groups(keyed, "row_key").where("row_key.row = component_id.row").select(F.col("row_key.row").alias("chosen"))
+    return keyed.join(chosen, F.col("row_key.row") == F.col("chosen"), "left_semi").select(docs.columns)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

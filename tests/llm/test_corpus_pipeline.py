@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -11,3 +13,11 @@ def test_no_labels_keep_all_documents(spark, tmp_path):
         spark.createDataFrame(labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
         kept = corpus_pipeline.drop_toxic(spark, docs, f"{tmp_path}/{name}")
         assert {r.doc_id for r in kept.collect()} == {1, 2, 3}
+
+
+def test_one_document_of_each_group_whatever_its_id(spark, tmp_path):
+    rng = random.Random(4)
+    one, two, three, four = (" ".join(str(rng.random()) for _ in range(80)) for _ in range(4))
+    rows = [(1, one), (1, two), (5, three), (4, three), (None, three), (None, four), (None, four)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (4, three), (None, four)], key=str)
