@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,19 @@ from pyspark.sql import functions as F
 from aerolith.llm.credentials import STRONG_KINDS, find_credentials
 from aerolith.llm.language_model import score_texts
 from aerolith.llm.line_frequency import judge_documents
+from aerolith.llm.manifest import build_manifest, check_rows, row_digest
 from aerolith.llm.mixture import mix_documents
 from aerolith.llm.nearest_vectors import nearest_vectors
 from aerolith.llm.repeated_passages import repeated_passages
 from aerolith.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from aerolith.llm.shards import interleave
 from aerolith.llm.simhash import near_duplicate_groups
 from aerolith.llm.toxicity import fit_toxicity, toxicity_score
 from aerolith.llm.url_classifier import judge_urls
+from aerolith.llm.vector_codes import encode_vectors, fit_codebooks
+from aerolith.operators.broadcast import bounded_broadcast
 from aerolith.sources.tables import read_table
+from aerolith.workspace import job_dir
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 URL_RULES = {
@@ -110,3 +116,38 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share."""
     return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document, for 24 shards that each hold the mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = interleave(docs, shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An 8-byte code for every embedding, with its error and the error of all embeddings of its label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    path = job_dir(spark, "vector-codes", fresh=True)
+    encode_vectors(vectors, books).drop("embedding").write.parquet(path)
+    codes = spark.read.parquet(path)
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(bounded_broadcast(labels), F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in a Merkle tree, checked against texts of which half have lost their line ends."""
+    def digest(text: Column) -> Column:
+        return row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(changed).alias("found"))
+    path = job_dir(spark, "row-digests", fresh=True)
+    docs.write.parquet(path)
+    checked = check_rows(build_manifest(spark.read.parquet(path)), "found")
+    proof = F.sha2(F.lower(F.hex("proof")), 256)
+    return checked.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
