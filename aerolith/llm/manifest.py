@@ -9,9 +9,10 @@ from its leaf: at each node it notes the neighbours' digests and hashes them
 with what it carries. What arrives at the top equals the root only if the row is
 unchanged.
 
-Low nodes are joined by a shuffle; each of them serves a small share of the
-leaves. All leaves pass the high ones, of which there are few, so these are
-broadcast.
+Low levels are joined by a shuffle; each of their nodes serves a few leaves. All
+leaves pass the high levels, which have few nodes, so these are broadcast. On
+the way through them, leaves that came in at the same place have the same
+neighbours, so only one of them notes these for all.
 """
 
 from __future__ import annotations
@@ -26,20 +27,21 @@ from aerolith.operators.broadcast import bounded_broadcast
 from aerolith.workspace import job_dir
 
 _RUN = 3
-_HIGH = 30_000  # a node over more than this part of all leaves is high; each level has fewer such nodes
-_ABOVE = -1     # number of the tree over all groups
-_NODES = "tree bigint, place bigint, width bigint, weight bigint, below string, digest string, level int"
+_HIGH = 5_000  # nodes of the high levels together, at most
+_ABOVE = -1  # number of the tree over all groups
+_NODES = "tree bigint, place bigint, width bigint, below string, digest string, level int"
 
+# A leaf whose neighbours are null goes on without noting any.
 _CLIMB = """
     WITH RECURSIVE climb MAX RECURSION LEVEL 1000 AS (
-        SELECT leaf_row, up, spot, folded, siblings FROM {climbers}
+        SELECT leaf_row, up, spot, folded, neighbours FROM {climbers}
         UNION ALL
         SELECT leaf_row, next.up, next.spot,
-               sha2(concat(left(below, 64 * climb.spot), folded, substring(below, 64 * climb.spot + 65)), 256),
-               concat(siblings, unhex(left(below, 64 * climb.spot)), unhex(substring(below, 64 * climb.spot + 65)))
+               unhex(sha2(concat(left(below, 64 * climb.spot), lower(hex(folded)), substring(below, 64 * climb.spot + 65)), 256)),
+               concat(neighbours, unhex(left(below, 64 * climb.spot)), unhex(substring(below, 64 * climb.spot + 65)))
         FROM climb JOIN {nodes} next ON climb.up = next.node
     )
-    SELECT climb.* FROM climb LEFT ANTI JOIN {nodes} next ON climb.up = next.node"""
+    SELECT * FROM climb WHERE up IS NULL OR up.level >= {end}"""
 
 
 class Manifest(NamedTuple):
@@ -47,6 +49,7 @@ class Manifest(NamedTuple):
 
     leaves: DataFrame
     nodes: DataFrame
+    high: int  # the lowest of the high levels
     root: str | None
 
 
@@ -60,11 +63,11 @@ def _add_levels(lowest: DataFrame, widest: int, path: str, level: int) -> int:
     """Store the nodes above ``lowest``, of which a tree has up to ``widest``; returns the next free level."""
     while widest > 1:
         widest = -(-widest // _RUN)
-        run = F.array_sort(F.collect_list(F.struct("place", "digest", "weight")))
+        run = F.array_sort(F.collect_list(F.struct("place", "digest")))
         runs = lowest.where("width > 1").groupBy("tree", F.expr(f"place div {_RUN}").alias("at")).agg(F.first("width").alias("n"), run.alias("run"))
         below = F.array_join(F.col("run.digest"), "")
         (runs.select("tree", F.col("at").alias("place"), F.expr(f"(n + {_RUN - 1}) div {_RUN}").alias("width"),
-                     F.aggregate("run.weight", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("weight"), below.alias("below"), F.sha2(below, 256).alias("digest"))
+                     below.alias("below"), F.sha2(below, 256).alias("digest"))
          .write.parquet(f"{path}/level={level}"))
         lowest = lowest.sparkSession.read.parquet(f"{path}/level={level}")
         level += 1
@@ -98,27 +101,32 @@ def build_manifest(rows: DataFrame, group_col: str = "source", id_col: str = "do
     groups = placed_rows(placed.groupBy("group").agg(F.count("*").alias("n")), [], ["group"])
     groups.select(F.col("group").alias("name"), "n", F.col("place").alias("tree")).write.parquet(f"{path}/groups")
     groups = spark.read.parquet(f"{path}/groups")
-    n_leaves, widest, n_groups = groups.agg(F.sum("n"), F.max("n"), F.count("*")).first()
+    widest, n_groups = groups.agg(F.max("n"), F.count("*")).first()
     (placed.join(bounded_broadcast(groups), F.col("group").eqNullSafe(F.col("name")))
-     .select("data", "digest", "tree", "place", "width", F.lit(0).alias("level"), F.lit(1).cast("bigint").alias("weight"), F.monotonically_increasing_id().alias("leaf_row"))
+     .select("data", "digest", "tree", "place", "width", F.lit(0).alias("level"), F.monotonically_increasing_id().alias("leaf_row"))
      .write.parquet(f"{path}/leaves"))
     leaves = spark.read.parquet(f"{path}/leaves")
-    spark.createDataFrame([], _NODES.removesuffix(", level int")).write.parquet(f"{path}/nodes/level=0")
+    leaves.select("tree", "place", "width", F.lit("").alias("below"), "digest").limit(0).write.parquet(f"{path}/nodes/level=0")
     first_above = _add_levels(leaves, widest or 0, f"{path}/nodes", 1)
 
-    columns = ["tree", "width", "weight", "digest"]
+    columns = ["tree", "width", "digest"]
     tops = leaves.select(columns).unionByName(spark.read.schema(_NODES).parquet(f"{path}/nodes").select(columns)).where("width = 1")
-    tops.select("tree", "weight", F.col("digest").alias("subroot")).write.parquet(f"{path}/tops")
+    tops.select("tree", F.col("digest").alias("subroot")).write.parquet(f"{path}/tops")
     tops = spark.read.parquet(f"{path}/tops")
-    lowest = tops.select(F.lit(_ABOVE).cast("bigint").alias("tree"), F.col("tree").alias("place"), F.lit(n_groups).alias("width"), "weight", F.col("subroot").alias("digest"))
+    lowest = tops.select(F.lit(_ABOVE).cast("bigint").alias("tree"), F.col("tree").alias("place"), F.lit(n_groups).alias("width"), F.col("subroot").alias("digest"))
     _add_levels(lowest, n_groups, f"{path}/nodes", first_above)
     nodes = spark.read.schema(_NODES).parquet(f"{path}/nodes")
+    high, n_high = 0, 0
+    for level, n in sorted(nodes.groupBy("level").count().collect(), reverse=True):  # one row for each level
+        n_high += n
+        if n_high > _HIGH:
+            high = level + 1
+            break
+    root = (nodes.where((F.col("tree") == _ABOVE) & (F.col("width") == 1)).select("digest") if n_groups > 1 else tops.select("subroot")).first()
     joined = F.lit(n_groups > 1)
-    root = nodes.where((F.col("tree") == _ABOVE) & (F.col("width") == 1)).select("digest") if n_groups > 1 else tops.select("subroot")
-    nodes = _linked(nodes.withColumn("joined", joined), first_above).select("node", "up", "spot", "below", (F.col("weight") * _HIGH > (n_leaves or 0)).alias("high"))
+    nodes = _linked(nodes.withColumn("joined", joined), first_above).select("node", "up", "spot", "below")
     leaves = _linked(leaves.withColumn("joined", joined), first_above).join(bounded_broadcast(tops.select(F.col("tree").alias("of"), "subroot")), F.col("tree") == F.col("of"))
-    found = root.first()
-    return Manifest(leaves.select("data", "leaf_row", "up", "spot", "subroot"), nodes, found and found[0])
+    return Manifest(leaves.select("data", "leaf_row", "up", "spot", "subroot"), nodes, high, root and root[0])
 
 
 def check_rows(manifest: Manifest, found_col: str) -> DataFrame:
@@ -130,19 +138,31 @@ def check_rows(manifest: Manifest, found_col: str) -> DataFrame:
     """
     spark = manifest.nodes.sparkSession
     path = job_dir(spark, "manifest-check", fresh=True)
-    climbers = manifest.leaves.select("leaf_row", "up", "spot", F.col(f"data.{found_col}").alias("folded"), F.unhex(F.lit("")).alias("siblings"))
-    limit = "spark.sql.cteRecursionRowLimit"  # counts all rows of a query, of which there are as many as leaves at each level
+    low = F.col("node.level") < manifest.high
+    nothing = F.unhex(F.lit(""))
+
+    def climb(climbers: DataFrame, nodes: DataFrame, end: int, name: str) -> DataFrame:
+        spark.sql(_CLIMB, climbers=climbers, nodes=nodes, end=end).write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    limit = "spark.sql.cteRecursionRowLimit"  # counts the rows of all levels
     before = spark.conf.get(limit)
     spark.conf.set(limit, "-1")
     try:
-        for part in ("low", "high"):
-            nodes = manifest.nodes.where(F.col("high") == (part == "high")).select("node", "up", "spot", "below")
-            climbed = spark.sql(_CLIMB, climbers=climbers, nodes=F.broadcast(nodes) if part == "high" else nodes)
-            climbed.write.parquet(f"{path}/{part}")
-            climbers = spark.read.parquet(f"{path}/{part}")
+        leaves = manifest.leaves.select("leaf_row", "up", "spot", F.unhex(f"data.{found_col}").alias("folded"), nothing.alias("neighbours"))
+        halfway = climb(leaves, manifest.nodes.where(low), manifest.high, "low")
+        # A few leaves for each high node, whose number is bounded.
+        guides = halfway.groupBy("up", "spot").agg(F.min("leaf_row").alias("guide"))
+        notes = F.when(F.col("guide").isNotNull(), nothing)
+        climbers = halfway.join(F.broadcast(guides.select("guide")), F.col("leaf_row") == F.col("guide"), "left").select("leaf_row", "up", "spot", "folded", notes.alias("neighbours"))
+        arrived = climb(climbers, F.broadcast(manifest.nodes.where(~low)), 1 << 30, "high")
     finally:
         spark.conf.set(limit, before)
-    arrived = climbers.select(F.col("leaf_row").alias("of"), "folded", "siblings")
+    rest = (guides.join(arrived.where("neighbours is not null").select("leaf_row", F.col("neighbours").alias("rest")), F.col("leaf_row") == F.col("guide"))
+            .select(F.struct("up", "spot").alias("entry"), "rest"))
     root = F.lit(manifest.root)
-    return (manifest.leaves.join(arrived, F.col("leaf_row") == F.col("of"))
-            .select("data.*", "subroot", root.alias("root"), F.col("siblings").alias("proof"), F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified")))
+    folded = F.lower(F.hex("folded"))
+    return (manifest.leaves.select("data", "subroot", "leaf_row")
+            .join(halfway.select("leaf_row", "up", "spot", "neighbours"), "leaf_row").join(arrived.select("leaf_row", "folded"), "leaf_row")
+            .join(F.broadcast(rest), F.struct("up", "spot").eqNullSafe(F.col("entry")))
+            .select("data.*", "subroot", root.alias("root"), F.concat("neighbours", "rest").alias("proof"), folded.alias("folded_root"), (folded == root).alias("verified")))

@@ -15,7 +15,7 @@ from aerolith.llm.manifest import build_manifest, check_rows, row_digest
 from aerolith.llm.mixture import mix_documents
 from aerolith.llm.nearest_vectors import nearest_vectors
 from aerolith.llm.repeated_passages import repeated_passages
-from aerolith.llm.sentencepiece_codec import decode_pieces, encode_pieces
+from aerolith.llm.sentencepiece_codec import encode_and_verify
 from aerolith.llm.shards import interleave
 from aerolith.llm.simhash import near_duplicate_groups
 from aerolith.llm.toxicity import fit_toxicity, toxicity_score
@@ -106,11 +106,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("pieces", encode_pieces(spark, F.col("text"), model))
-    decoded = decode_pieces(spark, F.col("pieces"), model)
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces",
-                          (decoded == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", encode_and_verify(spark, F.col("text"), model).alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.pieces").alias("n_pieces"), "encoded.pieces", "encoded.round_trip")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

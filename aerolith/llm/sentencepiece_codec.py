@@ -13,12 +13,14 @@ exactly the pieces that merging gives.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import count, islice, tee
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
@@ -29,7 +31,8 @@ from aerolith.llm.words import slices
 
 _SPACE = "▁"
 _NONE = -1
-_KEPT_WORDS = 400_000  # words that a process remembers, about 100 MB
+_BEGUN_SHIFT = np.uint64(42)
+_KEPT_WORDS = 400_000  # words that a task remembers, about 100 MB
 
 
 class _Lookup:
@@ -57,6 +60,7 @@ class _Model(NamedTuple):
     processor: sentencepiece.SentencePieceProcessor
     unigram: bool
     pieces: _Lookup          # ids of the ordinary pieces by hash
+    begun: np.ndarray        # by the first bits of a hash: whether a piece may begin so
     scores: np.ndarray       # by id
     longest: int             # characters in the longest piece
     bytes_at: np.ndarray     # id of each byte's piece, or the unknown id
@@ -67,11 +71,12 @@ class _Model(NamedTuple):
     rank: np.ndarray         # by id: order of merging, single characters first
 
 
-def _hashes(chars: np.ndarray) -> np.ndarray:
-    """Hashes of equally long character rows."""
+def _hashes(chars: np.ndarray, begun: np.ndarray) -> np.ndarray:
+    """Hashes of equally long character rows; marks those of all their beginnings."""
     out = np.zeros(len(chars), np.uint64)
     for i in range(chars.shape[1]):
         out = _extend(out, chars[:, i])
+        begun[out >> _BEGUN_SHIFT] = True
     return out
 
 
@@ -103,7 +108,8 @@ def _load(path: str) -> _Model:
     by_length: dict[int, list[str]] = {}
     for p in ordinary:
         by_length.setdefault(len(p), []).append(p)
-    keys = np.concatenate([_hashes(_codes(ps)) for ps in by_length.values()])
+    begun = np.zeros(1 << 22, bool)
+    keys = np.concatenate([_hashes(_codes(ps), begun) for ps in by_length.values()])
     ids = np.array([ordinary[p] for ps in by_length.values() for p in ps])
     bytes_at = np.full(256, unknown)
     for i, p in enumerate(spec.pieces):
@@ -130,7 +136,7 @@ def _load(path: str) -> _Model:
             left[ordinary[p]], right[ordinary[p]] = _last_merge(p, ordinary, rank)
     pairs = np.array(list(table), np.int64).reshape(-1, 2)
     merges = _Lookup(_pair_key(pairs[:, 0], pairs[:, 1]), np.array(list(table.values()), np.int64))
-    return _Model(sentencepiece.SentencePieceProcessor(model_file=path), unigram, _Lookup(keys, ids), scores,
+    return _Model(sentencepiece.SentencePieceProcessor(model_file=path), unigram, _Lookup(keys, ids), begun, scores,
                   max(by_length), bytes_at, unknown, left, right, merges, rank)
 
 
@@ -186,38 +192,36 @@ def _encode_equal(m: _Model, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     total[:, 0] = 0
     size, piece = np.zeros((n, length + 1), np.int64), np.full((n, length + 1), _NONE)
     floor = m.scores.min() - 10.0  # as dear as an unknown character
-    probes = {}
+    ending: list[list[tuple]] = [[] for _ in range(length + 1)]
     for start in range(length):
-        h = np.zeros(n, np.uint64)
+        rows, h = np.arange(n), np.zeros(n, np.uint64)
         for end in range(start + 1, min(length, start + m.longest) + 1):
-            h = _extend(h, chars[:, end - 1])
-            probes[start, end] = m.pieces.find(h)
-    for end in range(1, length + 1):
-        for start in range(max(0, end - m.longest), end):
-            ids = probes.pop((start, end))
-            rows = np.flatnonzero((ids != _NONE) & (total[:, start] > -np.inf))
-            if end - start == 1:
-                # A character without a piece always stands alone.
-                lone = np.flatnonzero((ids == _NONE) & (total[:, start] > -np.inf))
-                value = total[lone, start] + floor if m.unigram else np.zeros(len(lone))
-                better = value > total[lone, end]
-                lone = lone[better]
-                total[lone, end], size[lone, end], piece[lone, end] = value[better], 1, _NONE
+            h = _extend(h, chars[rows, end - 1])
+            ids = m.pieces.find(h)
+            # A character without a piece always stands alone.
+            hits = np.flatnonzero(ids != _NONE) if end > start + 1 else np.arange(n)
+            ending[end].append((rows[hits], ids[hits], np.full(len(hits), start)))
+            more = m.begun[h >> _BEGUN_SHIFT]
+            rows, h = rows[more], h[more]
             if not len(rows):
-                continue
-            if m.unigram:
-                value = total[rows, start] + m.scores[ids[rows]]
-            else:
-                # At most one piece fits, so an end that has one is settled.
-                rows = rows[total[rows, end] < 0]
-                before = piece[rows, start] if start else np.full(len(rows), _NONE)
-                apart = before == _NONE
-                check = np.flatnonzero(~apart)
-                apart[check] = _stay_apart(m, before[check], ids[rows[check]])
-                value = np.where(apart, 0.0, -np.inf)
-            better = value > total[rows, end]
-            rows = rows[better]
-            total[rows, end], size[rows, end], piece[rows, end] = value[better], end - start, ids[rows]
+                break
+    for end in range(1, length + 1):
+        # Later starts first: of equal values, the last one written stays, which is the longest piece.
+        rows, ids, starts = map(np.concatenate, zip(*ending[end][::-1]))
+        ending[end] = []
+        value = total[rows, starts]
+        if m.unigram:
+            value = value + np.where(ids == _NONE, floor, m.scores[ids])
+            order = np.argsort(value, kind="stable")
+        else:
+            # At most one piece fits.
+            before = piece[rows, starts]
+            check = np.flatnonzero((before != _NONE) & (ids != _NONE) & (value == 0))
+            value[check[~_stay_apart(m, before[check], ids[check])]] = -np.inf
+            order = np.arange(len(rows))
+        order = order[value[order] > -np.inf]
+        rows = rows[order]
+        total[rows, end], size[rows, end], piece[rows, end] = value[order], end - starts[order], ids[order]
     return size, piece
 
 
@@ -282,7 +286,7 @@ def _units(m: _Model, text: str) -> list[str]:
 
 
 class _Encoded:
-    """Words that this process has encoded, with their pieces; starts anew when full."""
+    """Words that this task has encoded, with their pieces; starts anew when full."""
 
     def __init__(self, model: _Model):
         self.model = model
@@ -299,15 +303,12 @@ class _Encoded:
         self.first = np.cumsum(self.sizes) - self.sizes
 
 
-@lru_cache(maxsize=2)
-def _encoded(path: str) -> _Encoded:
-    return _Encoded(_load(path))
-
-
-def encode_batch(path: str, texts: pa.Array) -> pa.Array:
-    """Piece ids of every text. Some texts at a time, which bounds the memory."""
-    parts = [_encode_some(_encoded(path), texts[some]) for some in slices(texts, 1 << 23)]
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+def encode_batches(path: str, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """Piece ids of every text of every batch. Some texts at a time, which bounds the memory."""
+    known = _Encoded(_load(path))
+    for texts in batches:
+        parts = [_encode_some(known, texts[some]) for some in slices(texts, 1 << 22)]
+        yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
 
 def _encode_some(known: _Encoded, texts: pa.Array) -> pa.Array:
@@ -377,10 +378,25 @@ def encode_pieces(spark: SparkSession, text: Column, model_path: str) -> Column:
     name = _shared_file(spark, model_path)
 
     @F.arrow_udf("array<int>")
-    def of_batch(texts: pa.Array) -> pa.Array:
-        return encode_batch(SparkFiles.get(name), texts)
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(SparkFiles.get(name), batches)
+
+    return of_batches(text)
+
+
+def encode_and_verify(spark: SparkSession, text: Column, model_path: str) -> Column:
+    """``pieces`` as from ``encode_pieces``, and ``round_trip``, true if they decode to the text again."""
+    name = _shared_file(spark, model_path)
+
+    @F.arrow_udf("pieces array<int>, round_trip boolean")
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        path = SparkFiles.get(name)
+        ours, theirs = tee(batches)
+        for pieces, texts in zip(encode_batches(path, ours), theirs):
+            same = pc.equal(decode_batch(path, pieces), pc.fill_null(texts, ""))
+            yield pa.StructArray.from_arrays([pieces, same], ["pieces", "round_trip"])
 
-    return of_batch(text)
+    return of_batches(text)
 
 
 def decode_pieces(spark: SparkSession, ids: Column, model_path: str) -> Column:

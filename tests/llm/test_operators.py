@@ -252,7 +252,7 @@ def test_pieces_equal_the_library(spark, corpus):
 def test_unigram_pieces_equal_the_library(tmp_path):
     from sentencepiece import sentencepiece_model_pb2 as pb
 
-    from aerolith.llm.sentencepiece_codec import encode_batch
+    from aerolith.llm.sentencepiece_codec import encode_batches
 
     # A small unigram vocabulary with made-up scores.
     rng = random.Random(10)
@@ -269,7 +269,7 @@ def test_unigram_pieces_equal_the_library(tmp_path):
     with open(path, "wb") as f:
         f.write(model.SerializeToString())
     texts = ["".join(rng.choice("abcd x") for _ in range(rng.randint(0, 30))) for _ in range(300)]
-    assert encode_batch(path, pa.array(texts)).to_pylist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
+    assert next(encode_batches(path, [pa.array(texts)])).to_pylist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
 
 
 def test_shared_passages(spark):

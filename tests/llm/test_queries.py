@@ -1,4 +1,4 @@
-"""Shards, vector codes and manifests of stored tables, against plain Python.
+"""Shards, pieces, vector codes and manifests of stored tables, against plain Python.
 
 All rows are made up for the tests.
 """
@@ -7,12 +7,14 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from aerolith.llm import queries
 from aerolith.llm.shards import interleave, write_shards
@@ -77,6 +79,21 @@ def test_shards_repeat_for_a_seed_and_are_written_in_order(spark, tmp_path):
         assert len(files) == 40
 
 
+# ---------------------------------------------------------------- pieces
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the folder of tokenizer models")
+@pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, (9, "a \ufffd b  c", "en", "a", 7)], []], ids=["odd", "empty"])
+def test_document_pieces(spark, tmp_path, rows):
+    store(spark, rows, DOCUMENT, tmp_path, "documents")
+    got = queries.document_pieces(spark, str(tmp_path)).collect()
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    want = Counter()
+    for doc_id, text, *_ in rows:
+        pieces = model.encode(text or "")
+        want[doc_id, len(pieces), tuple(pieces), model.decode(pieces) == (text or "")] += 1
+    assert Counter((r.doc_id, r.n_pieces, tuple(r.pieces), r.round_trip) for r in got) == want
+
+
 # ---------------------------------------------------------------- vector codes
 
 def plain_codes(rows):
@@ -186,7 +203,7 @@ def plain_manifest(rows):
 
 @pytest.mark.parametrize("rows", [sample_documents(300), ODD_DOCUMENTS, ODD_DOCUMENTS[:1], []], ids=["many", "odd", "one", "empty"])
 def test_document_manifest(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("aerolith.llm.manifest._HIGH", 30)  # few rows, yet low and high nodes
+    monkeypatch.setattr("aerolith.llm.manifest._HIGH", 20)  # few rows, yet low and high nodes
     store(spark, rows, DOCUMENT, tmp_path, "documents")
     got = queries.document_manifest(spark, str(tmp_path)).collect()
     assert Counter(map(tuple, got)) == (plain_manifest(rows) if rows else Counter())
