@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.llm.credentials import find_credentials, redact
@@ -22,15 +22,21 @@ from aerolith.sources.tables import read_table
 from aerolith.workspace import job_dir
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns of a document as one, so that they cannot clash with those that a stage adds."""
+    return F.struct(*(docs[c] for c in docs.columns)).alias("document")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier, learned from the labelled ones, does not call toxic.
 
-    All documents stay if none of them has a label.
+    All documents stay unless there are labels of both kinds to learn from.
     """
-    weights = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    if not weights.any():
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
+    least, most = labels.join(docs.select("doc_id"), "doc_id", "left_semi").agg(F.min("toxic"), F.max("toxic")).first()
+    if least == most:
         return docs
-    return docs.where(toxicity_score(F.col("text"), weights) < 0.5)
+    return docs.where(toxicity_score(F.col("text"), fit_toxicity(docs, labels)) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,16 +47,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     path = job_dir(spark, "keyed-documents", fresh=True)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    docs.withColumn("row_key", key).write.parquet(path)
+    docs.select(_whole(docs), "text", key.alias("key")).write.parquet(path)
     keyed = spark.read.parquet(path)
-    chosen = near_duplicate_groups(keyed, "row_key").where("row_key.row = component_id.row").select(F.col("row_key.row").alias("chosen"))
-    return keyed.join(chosen, F.col("row_key.row") == F.col("chosen"), "left_semi").select(docs.columns)
+    groups = near_duplicate_groups(keyed.select("key", "text"), "key")
+    chosen = groups.where("key.row = component_id.row").select(F.col("key.row").alias("chosen"))
+    return keyed.join(chosen, F.col("key.row") == F.col("chosen"), "left_semi").select("document.*")
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with credentials replaced by their kind."""
-    clean = docs.withColumn("found", find_credentials(F.col("text"))).withColumn("text", redact(F.col("text"), F.col("found")))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    found = docs.select(_whole(docs), find_credentials(F.col("text")).alias("found"))
+    clean = found.select("document", redact(F.col("document.text"), F.col("found")).alias("clean"))
+    changed = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +68,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Rows that share an id are taken equally often.
     """
     copies = (mix_documents(docs, SOURCE_WEIGHTS, share=1.5, max_copies=2)
-              .groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("copies")).where("copies > 0"))
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+              .groupBy(F.col("doc_id").alias("taken")).agg(F.max("copies").alias("copies")).where("copies > 0"))
+    rows = docs.select(_whole(docs))
+    taken = rows.join(copies, F.col("document.doc_id").eqNullSafe(F.col("taken")))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
