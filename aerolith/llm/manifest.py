@@ -26,20 +26,25 @@ from aerolith.llm.ranks import placed_rows
 from aerolith.operators.broadcast import bounded_broadcast
 from aerolith.workspace import job_dir
 
-_RUN = 3
-_HIGH = 5_000  # nodes of the high levels together, at most
-_ABOVE = -1  # number of the tree over all groups
-_NODES = "tree bigint, place bigint, width bigint, below string, digest string, level int"
+_SPAN = 27    # nodes below a stored one: three at each of three levels
+_HIGH = 1_000  # stored nodes of the high levels together, at most
+_ABOVE = -1   # number of the tree over all groups
+_NODES = "tree bigint, place bigint, width bigint, runs array<string>, digest string, level int"
 
-# A leaf whose neighbours are null goes on without noting any.
+# Digests are 64 characters, those of a run 192. A leaf whose neighbours are null notes none.
 _CLIMB = """
     WITH RECURSIVE climb MAX RECURSION LEVEL 1000 AS (
         SELECT leaf_row, up, spot, folded, neighbours FROM {climbers}
         UNION ALL
-        SELECT leaf_row, next.up, next.spot,
-               unhex(sha2(concat(left(below, 64 * climb.spot), lower(hex(folded)), substring(below, 64 * climb.spot + 65)), 256)),
-               concat(neighbours, unhex(left(below, 64 * climb.spot)), unhex(substring(below, 64 * climb.spot + 65)))
-        FROM climb JOIN {nodes} next ON climb.up = next.node
+        SELECT leaf_row, up, next_spot, carried.folded, carried.neighbours FROM (
+            SELECT leaf_row, next.up, next.spot AS next_spot,
+                   aggregate(runs, struct(climb.spot, folded, neighbours), (at, digests) -> struct(
+                       int(at.spot div 3) AS spot,
+                       unhex(sha2(concat(substring(digests, 192 * (at.spot div 3) + 1, 64 * (at.spot % 3)), lower(hex(at.folded)),
+                                         substring(digests, 64 * at.spot + 65, 64 * (2 - at.spot % 3))), 256)) AS folded,
+                       concat(at.neighbours, unhex(substring(digests, 192 * (at.spot div 3) + 1, 64 * (at.spot % 3))),
+                              unhex(substring(digests, 64 * at.spot + 65, 64 * (2 - at.spot % 3)))) AS neighbours)) AS carried
+            FROM climb JOIN {nodes} next ON climb.up = next.node)
     )
     SELECT * FROM climb WHERE up IS NULL OR up.level >= {end}"""
 
@@ -59,15 +64,23 @@ def row_digest(*values: Column) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
+def _hashed(digests: Column) -> Column:
+    """Digests of every three neighbours, all in one text like those they are made from."""
+    return F.array_join(F.transform(F.sequence(F.lit(0), F.call_function("div", F.length(digests) - 1, F.lit(192)).cast("int")),
+                                    lambda i: F.sha2(F.substring(digests, i * 192 + 1, F.lit(192)), 256)), "")
+
+
 def _add_levels(lowest: DataFrame, widest: int, path: str, level: int) -> int:
     """Store the nodes above ``lowest``, of which a tree has up to ``widest``; returns the next free level."""
     while widest > 1:
-        widest = -(-widest // _RUN)
-        run = F.array_sort(F.collect_list(F.struct("place", "digest")))
-        runs = lowest.where("width > 1").groupBy("tree", F.expr(f"place div {_RUN}").alias("at")).agg(F.first("width").alias("n"), run.alias("run"))
-        below = F.array_join(F.col("run.digest"), "")
-        (runs.select("tree", F.col("at").alias("place"), F.expr(f"(n + {_RUN - 1}) div {_RUN}").alias("width"),
-                     below.alias("below"), F.sha2(below, 256).alias("digest"))
+        widest = -(-widest // _SPAN)
+        below = (lowest.where("width > 1").groupBy("tree", F.expr(f"place div {_SPAN}").alias("place"))
+                 .agg(F.first("width").alias("width"), F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("run"))
+                 .withColumn("first", F.array_join("run.digest", "")).withColumn("second", _hashed(F.col("first")))
+                 .withColumn("third", _hashed(F.col("second"))).withColumn("last", _hashed(F.col("third"))))
+        levels = F.when(F.col("width") > 9, 3).when(F.col("width") > 3, 2).otherwise(1)
+        (below.select("tree", "place", F.expr(f"(width + {_SPAN - 1}) div {_SPAN}").alias("width"), F.slice(F.array("first", "second", "third"), F.lit(1), levels).alias("runs"),
+                      F.element_at(F.array("second", "third", "last"), levels).alias("digest"))
          .write.parquet(f"{path}/level={level}"))
         lowest = lowest.sparkSession.read.parquet(f"{path}/level={level}")
         level += 1
@@ -79,9 +92,9 @@ def _linked(rows: DataFrame, first_above: int) -> DataFrame:
     def key(tree: str, level: Column | str, place: str) -> Column:
         return F.struct(F.expr(tree).cast("bigint").alias("tree"), F.expr(level).cast("int").alias("level"), F.expr(place).cast("bigint").alias("place"))
 
-    up = (F.when(F.col("width") > 1, key("tree", "level + 1", f"place div {_RUN}"))
-          .when((F.col("tree") != _ABOVE) & F.col("joined"), key(str(_ABOVE), str(first_above), f"tree div {_RUN}")))
-    spot = F.when(F.col("width") > 1, F.col("place") % _RUN).otherwise(F.col("tree") % _RUN)
+    up = (F.when(F.col("width") > 1, key("tree", "level + 1", f"place div {_SPAN}"))
+          .when((F.col("tree") != _ABOVE) & F.col("joined"), key(str(_ABOVE), str(first_above), f"tree div {_SPAN}")))
+    spot = F.when(F.col("width") > 1, F.col("place") % _SPAN).otherwise(F.col("tree") % _SPAN)
     return rows.withColumns({"up": up, "spot": spot.cast("int"), "node": key("tree", "level", "place")})
 
 
@@ -106,7 +119,7 @@ def build_manifest(rows: DataFrame, group_col: str = "source", id_col: str = "do
      .select("data", "digest", "tree", "place", "width", F.lit(0).alias("level"), F.monotonically_increasing_id().alias("leaf_row"))
      .write.parquet(f"{path}/leaves"))
     leaves = spark.read.parquet(f"{path}/leaves")
-    leaves.select("tree", "place", "width", F.lit("").alias("below"), "digest").limit(0).write.parquet(f"{path}/nodes/level=0")
+    leaves.select("tree", "place", "width", F.array(F.lit("")).alias("runs"), "digest").limit(0).write.parquet(f"{path}/nodes/level=0")
     first_above = _add_levels(leaves, widest or 0, f"{path}/nodes", 1)
 
     columns = ["tree", "width", "digest"]
@@ -124,7 +137,7 @@ def build_manifest(rows: DataFrame, group_col: str = "source", id_col: str = "do
             break
     root = (nodes.where((F.col("tree") == _ABOVE) & (F.col("width") == 1)).select("digest") if n_groups > 1 else tops.select("subroot")).first()
     joined = F.lit(n_groups > 1)
-    nodes = _linked(nodes.withColumn("joined", joined), first_above).select("node", "up", "spot", "below")
+    nodes = _linked(nodes.withColumn("joined", joined), first_above).select("node", "up", "spot", "runs")
     leaves = _linked(leaves.withColumn("joined", joined), first_above).join(bounded_broadcast(tops.select(F.col("tree").alias("of"), "subroot")), F.col("tree") == F.col("of"))
     return Manifest(leaves.select("data", "leaf_row", "up", "spot", "subroot"), nodes, high, root and root[0])
 

@@ -201,9 +201,9 @@ def plain_manifest(rows):
     return out
 
 
-@pytest.mark.parametrize("rows", [sample_documents(300), ODD_DOCUMENTS, ODD_DOCUMENTS[:1], []], ids=["many", "odd", "one", "empty"])
+@pytest.mark.parametrize("rows", [sample_documents(1800), ODD_DOCUMENTS, ODD_DOCUMENTS[:1], []], ids=["many", "odd", "one", "empty"])
 def test_document_manifest(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr("aerolith.llm.manifest._HIGH", 20)  # few rows, yet low and high nodes
+    monkeypatch.setattr("aerolith.llm.manifest._HIGH", 8)  # few rows, yet low and high nodes
     store(spark, rows, DOCUMENT, tmp_path, "documents")
     got = queries.document_manifest(spark, str(tmp_path)).collect()
     assert Counter(map(tuple, got)) == (plain_manifest(rows) if rows else Counter())
