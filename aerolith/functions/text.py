@@ -61,16 +61,40 @@ def is_json_array(c: ColumnOrName) -> Column:
     )
 
 
+def _member(json_object: Column, name: str, values: str = "string") -> Column:
+    """The last member of that name as ``struct<key, value>``; NULL if there is none."""
+    members = F.map_entries(F.from_json(json_object, f"map<string,{values}>", _STRICT))
+    return F.try_element_at(F.filter(members, lambda m: m["key"] == name), F.lit(-1))
+
+
+def _country(weather_json: Column) -> Column:
+    return _member(_member(weather_json, "sys")["value"], "country", "variant")
+
+
 def country_key(weather_json: ColumnOrName, no_country: str = NO_COUNTRY) -> Column:
     """Message key from a weather reply.
 
     ``sys.country`` as text; ``no_country`` when the reply has no ``sys`` or
-    ``sys`` has no ``country``; NULL when ``sys.country`` is JSON null.
+    ``sys`` has no ``country``; NULL when ``sys.country`` is JSON null. Of
+    members that share a name, the last one counts.
     """
-    parsed = F.try_parse_json(_col(weather_json))
-    country = F.variant_get(parsed, "$.sys.country", "variant")
+    country = _country(_col(weather_json))
     return (
         F.when(country.isNull(), F.lit(no_country))
-        .when(F.is_variant_null(country), F.lit(None).cast("string"))
-        .otherwise(F.try_variant_get(country, "$", "string"))
+        .when(country["value"].isNull() | F.is_variant_null(country["value"]), F.lit(None).cast("string"))
+        .otherwise(F.try_variant_get(country["value"], "$", "string"))
     )
+
+
+def has_country_or_none(weather_json: ColumnOrName) -> Column:
+    """True unless a weather reply's ``sys`` is no object or its country is neither text nor null."""
+    text = _col(weather_json)
+    place, country = _member(text, "sys"), _country(text)
+    kind = F.schema_of_variant(country["value"])
+    return (place.isNull() | F.coalesce(place["value"].startswith("{"), F.lit(False))) & (
+        country.isNull() | F.coalesce(kind.isin("STRING", "VOID"), F.lit(True)))
+
+
+def has_no_country(weather_json: ColumnOrName) -> Column:
+    """True when a weather reply has no ``sys.country``, not even a null one."""
+    return _country(_col(weather_json)).isNull()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.config import NO_COUNTRY, SWEEP_TIME_ZONE
-from aerolith.functions.text import country_key, is_json_array, is_json_object
+from aerolith.functions.text import country_key, has_no_country, is_json_array, is_json_object
 
 POINT = ("sweep_id", "lat", "lon")
 POLLUTION = "air_pollution"
@@ -227,15 +227,15 @@ def geocoded_places(responses: DataFrame) -> DataFrame:
         F.max(F.struct(*_order(), F.col("status"), F.col("body"))).alias("r")
     )
     good = latest.where((F.col("r.status") == 200) & is_json_array(F.col("r.body")))
-    v = F.try_parse_json(F.col("r.body"))
-    first = F.variant_get(v, "$[0]", "variant")
+    places = F.from_json(F.col("r.body"), "array<string>")
+    first = F.from_json(F.get(places, F.lit(0)), "name variant, country variant, lat variant, lon variant")
     return good.select(
         *POINT,
-        first.isNotNull().alias("found"),
-        F.try_variant_get(first, "$.name", "string").alias("name"),
-        F.try_variant_get(first, "$.country", "string").alias("country"),
-        F.try_variant_get(first, "$.lat", "double").alias("place_lat"),
-        F.try_variant_get(first, "$.lon", "double").alias("place_lon"),
+        (F.size(places) > 0).alias("found"),
+        F.try_variant_get(first["name"], "$", "string").alias("name"),
+        F.try_variant_get(first["country"], "$", "string").alias("country"),
+        F.try_variant_get(first["lat"], "$", "double").alias("place_lat"),
+        F.try_variant_get(first["lon"], "$", "double").alias("place_lon"),
     )
 
 
@@ -244,9 +244,8 @@ def weather_country_keys(responses: DataFrame, no_country: str = NO_COUNTRY) ->
     good = responses.where(
         (F.col("endpoint") == WEATHER) & (F.col("status") == 200) & is_json_object(F.col("body"))
     )
-    country = F.variant_get(F.try_parse_json(F.col("body")), "$.sys.country", "variant")
     return good.select(
         "request_id", *POINT,
         country_key(F.col("body"), no_country).alias("key"),
-        country.isNull().alias("absent"),
+        has_no_country(F.col("body")).alias("absent"),
     )
