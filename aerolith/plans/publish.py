@@ -11,6 +11,16 @@ from aerolith.sources.tables import read_table
 from aerolith.workspace import job_dir, source_tag
 
 
+def analyse(kept: DataFrame, countries: DataFrame, capitals: DataFrame) -> dict[str, DataFrame]:
+    """The four published results, by table name, from kept observations and both lookups."""
+    high = ops.top_k(ops.country_mean(kept, countries), "PM10", "country").select("country", "PM10")
+    corr = ops.correlations(kept, nulls="zero")
+    capital = ops.top_k(ops.capital_mean(kept, capitals), "NO2", "capital").select("capital", "NO2")
+    cells = ops.cell_means(kept, ("PM10",), prefix="avg_").select("lat_int", "lon_int", "avg_PM10")
+    return {"HighPollution": high, "Correlation": corr, "CapitalPollution": capital,
+            "Distribution": cells.orderBy(F.col("lat_int").asc_nulls_first(), F.col("lon_int").asc_nulls_first())}
+
+
 def analysis_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four published results, all derived from one read of each input.
 
@@ -18,14 +28,7 @@ def analysis_results(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
     creation, so every result sees the same snapshot of an append-only table.
     """
     kept = ops.kept_observations(read_table(spark, data_dir, "air_observations"))
-    countries = read_table(spark, data_dir, "country_codes")
-    capitals = read_table(spark, data_dir, "capital_cities")
-    high = ops.top_k(ops.country_mean(kept, countries), "PM10", "country").select("country", "PM10")
-    corr = ops.correlations(kept, nulls="zero")
-    capital = ops.top_k(ops.capital_mean(kept, capitals), "NO2", "capital").select("capital", "NO2")
-    cells = ops.cell_means(kept, ("PM10",), prefix="avg_").select("lat_int", "lon_int", "avg_PM10")
-    return {"HighPollution": high, "Correlation": corr, "CapitalPollution": capital,
-            "Distribution": cells.orderBy(F.col("lat_int").asc_nulls_first(), F.col("lon_int").asc_nulls_first())}
+    return analyse(kept, read_table(spark, data_dir, "country_codes"), read_table(spark, data_dir, "capital_cities"))
 
 
 def refresh_result_tables(spark: SparkSession, data_dir: str, location: str | None = None,

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolith.functions.text import utf8_text
 from aerolith.operators import records as ops
+from aerolith.operators.fields import field_profile
+from aerolith.schemas import ENVELOPE_SCHEMA
 from aerolith.sinks.tables import write_table
 from aerolith.sources.tables import read_table, table_path
 from aerolith.workspace import job_dir, source_tag
@@ -71,3 +74,9 @@ def message_aqi_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_weather_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reported weather condition with record and first-position counts."""
     return ops.weather_condition_counts(_records(spark, data_dir))
+
+
+def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON field that messages carry, its types and counts, and what the declared schema makes of it."""
+    texts = ops.distinct_records(_records(spark, data_dir)).select(utf8_text("value").alias("value"))
+    return field_profile(texts, "value", ENVELOPE_SCHEMA)
