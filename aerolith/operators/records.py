@@ -83,8 +83,8 @@ def parse_envelopes(messages: DataFrame, text: str = "value") -> DataFrame:
     return messages.withColumn("_loose", loose).withColumn("env", _typed(F.col("_loose"), ENVELOPE_SCHEMA)).drop("_loose")
 
 
-def parsed_records(records: DataFrame) -> DataFrame:
-    """Records with decoded ``key``, ``value`` text and ``env``, replays included.
+def parsed_records(records: DataFrame, *cols: Column) -> DataFrame:
+    """Records with decoded ``key``, ``value`` text and ``env``, replays included; ``cols`` are added.
 
     ``env`` is NULL unless the value is a single well-formed JSON object.
     """
@@ -93,6 +93,7 @@ def parsed_records(records: DataFrame) -> DataFrame:
         "timestamp",
         utf8_text("key").alias("key"),
         utf8_text("value").alias("value"),
+        *cols,
     )
     return parse_envelopes(base)
 
@@ -116,14 +117,10 @@ def explode_items(parsed: DataFrame, array_path: str, *cols: str, pos: str = "_p
     return exploded.where(F.col(pos).isNotNull())
 
 
-def flatten_envelopes(parsed: DataFrame) -> DataFrame:
-    """One observation row per pollution item, 27 columns in table order.
-
-    Messages whose list is empty, missing or NULL give no rows.
-    """
-    items = explode_items(parsed, "env.pollution.list", "timestamp", "key", "env")
+def _item_columns() -> list[Column]:
+    """The 27 columns of one pollution ``item``, in table order."""
     w = F.col("env.weather")
-    return items.select(
+    return [
         F.col("timestamp"),
         F.col("key").alias("country"),
         w["name"].alias("location_name"),
@@ -151,7 +148,31 @@ def flatten_envelopes(parsed: DataFrame) -> DataFrame:
         w["sys"]["sunrise"].alias("sunrise"),
         w["sys"]["sunset"].alias("sunset"),
         w["timezone"].alias("timezone"),
-    ).select(*OBSERVATION_COLUMNS)
+    ]
+
+
+def flatten_envelopes(parsed: DataFrame) -> DataFrame:
+    """One observation row per pollution item, 27 columns in table order.
+
+    Messages whose list is empty, missing or NULL give no rows.
+    """
+    items = explode_items(parsed, "env.pollution.list", "timestamp", "key", "env")
+    return items.select(*_item_columns()).select(*OBSERVATION_COLUMNS)
+
+
+def record_items(records: DataFrame) -> DataFrame:
+    """Observation rows with the record they come from, its size and ``item_pos``.
+
+    A record without items has one row, with the ``reason`` and its ``value``;
+    the text of other records is left out.
+    """
+    parsed = parsed_records(records, F.octet_length("value").alias("value_bytes"))
+    items = parsed.select("*", F.posexplode_outer("env.pollution.list").alias("item_pos", "item"))
+    reason = _reject_reason()
+    return items.select(
+        *RECORD_KEY, "value_bytes", "item_pos", reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("value"), *_item_columns(),
+    )
 
 
 def records_to_observations(records: DataFrame) -> DataFrame:
@@ -168,17 +189,20 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return reject_reasons(parsed_records(records)).distinct()
 
 
-def reject_reasons(parsed: DataFrame) -> DataFrame:
-    """Rejected rows of already parsed records (with their position columns)."""
+def _reject_reason() -> Column:
     n_items = F.size(F.col("env.pollution.list"))
-    reason = (
+    return (
         F.when(F.col("env").isNull(), F.lit("not_json"))
         .when(F.col("env.pollution.list").isNull() | (n_items == 0), F.lit("no_items"))
     )
+
+
+def reject_reasons(parsed: DataFrame) -> DataFrame:
+    """Rejected rows of already parsed records (with their position columns)."""
     # The one-row inline keeps the filter on ``reason`` above the parse, so
     # Spark does not push it down and parse every message a second time.
     row = F.struct(F.col("topic"), F.col("partition"), F.col("offset"), F.col("key"), F.col("value"),
-                   reason.alias("reason"))
+                   _reject_reason().alias("reason"))
     return parsed.select(F.inline(F.array(row))).where(F.col("reason").isNotNull())
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from aerolith.functions.text import utf8_text
-from aerolith.operators.records import flatten_envelopes
 from aerolith.streaming.ingest import Batch, BatchConsumer, RunningAggregate
 from aerolith.streaming.storage import batch_ids, read_batches, write_batch
 
@@ -32,8 +31,7 @@ COUNTRY_SCHEMA = T.StructType([
 
 
 def country_pm10_partial(batch: Batch) -> DataFrame:
-    obs = flatten_envelopes(batch.parsed)
-    return obs.groupBy("country").agg(
+    return batch.observations.groupBy("country").agg(
         F.count(F.lit(1)).alias("readings"), F.count("PM10").alias("pm10_readings"),
         F.sum("PM10").alias("pm10_sum"),
     )
@@ -58,9 +56,9 @@ HOURLY_SCHEMA = T.StructType([
 
 
 def hourly_partial(batch: Batch) -> DataFrame:
-    return batch.records.groupBy(_hour_start("timestamp").alias("window_start"), utf8_text("key").alias("key")).agg(
+    return batch.records.groupBy(_hour_start("timestamp").alias("window_start"), "key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("value_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
     )
 
 
@@ -89,27 +87,27 @@ def _bucket(gap_us: int) -> F.Column:
     return F.floor(F.unix_micros("timestamp") / F.lit(gap_us)).cast("bigint")
 
 
-def bucket_partial(batch: Batch, gap_us: int) -> DataFrame:
-    return batch.records.groupBy(_bucket(gap_us).alias("bucket")).agg(
+def bucket_partial(records: DataFrame, gap_us: int) -> DataFrame:
+    return records.groupBy(_bucket(gap_us).alias("bucket")).agg(
         F.min(F.unix_micros("timestamp")).alias("first_us"), F.max(F.unix_micros("timestamp")).alias("last_us"),
         F.count(F.lit(1)).alias("records"),
     )
 
 
-def bucket_key_partial(batch: Batch, gap_us: int) -> DataFrame:
-    return batch.records.where(F.col("key").isNotNull()).groupBy(
+def bucket_key_partial(records: DataFrame, gap_us: int) -> DataFrame:
+    return records.where(F.col("key").isNotNull()).groupBy(
         _bucket(gap_us).alias("bucket"), utf8_text("key").alias("key")
     ).agg(F.count(F.lit(1)).alias("n"))
 
 
 def running_buckets(path: str, gap_us: int) -> RunningAggregate:
     return RunningAggregate(path, ["bucket"], {"first_us": "min", "last_us": "max", "records": "sum"},
-                            lambda r: bucket_partial(r, gap_us), BUCKET_SCHEMA)
+                            lambda batch: bucket_partial(batch.records, gap_us), BUCKET_SCHEMA)
 
 
 def running_bucket_keys(path: str, gap_us: int) -> RunningAggregate:
     return RunningAggregate(path, ["bucket", "key"], {"n": "sum"},
-                            lambda r: bucket_key_partial(r, gap_us), BUCKET_KEY_SCHEMA)
+                            lambda batch: bucket_key_partial(batch.records, gap_us), BUCKET_KEY_SCHEMA)
 
 
 def bursts_from_buckets(buckets: DataFrame, bucket_keys: DataFrame, gap_us: int) -> DataFrame:
@@ -149,8 +147,7 @@ def bursts_from_buckets(buckets: DataFrame, bucket_keys: DataFrame, gap_us: int)
 def message_bursts(records: DataFrame, gap_seconds: float = 120.0) -> DataFrame:
     """Bursts over a batch of distinct records (same rule as the stream)."""
     gap_us = int(round(gap_seconds * 1_000_000))
-    batch = Batch(records)
-    return bursts_from_buckets(bucket_partial(batch, gap_us), bucket_key_partial(batch, gap_us), gap_us)
+    return bursts_from_buckets(bucket_partial(records, gap_us), bucket_key_partial(records, gap_us), gap_us)
 
 
 BURST_SCHEMA = T.StructType([

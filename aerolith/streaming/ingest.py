@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from aerolith.operators.records import distinct_records, flatten_envelopes, parsed_records, reject_reasons
-from aerolith.schemas import OBSERVATION_SCHEMA, RECORD_KEY
+from aerolith.operators.records import distinct_records, record_items
+from aerolith.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RECORD_KEY
 from aerolith.streaming.storage import batch_ids, read_all, read_batches, write_batch
 
 # Offsets per block when finding runs of consecutive landed offsets.
@@ -42,24 +42,34 @@ INTERVAL_SCHEMA = T.StructType([
 
 
 class Batch:
-    """The new records of one micro-batch, with their parse shared by consumers."""
+    """The new records of one micro-batch, parsed once and kept for all consumers.
+
+    Only the columns that consumers need are kept, not the message texts, so a
+    large batch takes a fraction of its own size in memory.
+    """
 
     def __init__(self, records: DataFrame):
-        self.records = records
-        self._parsed: DataFrame | None = None
+        self._items = record_items(records).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @property
+    def records(self) -> DataFrame:
+        """Position, ``timestamp``, decoded ``key`` and ``value_bytes`` of every record."""
+        once = self._items.where(F.coalesce("item_pos", F.lit(0)) == 0)
+        return once.select(*RECORD_KEY, "timestamp", F.col("country").alias("key"), "value_bytes")
+
+    @property
+    def observations(self) -> DataFrame:
+        """One row per pollution item."""
+        return self._items.where(F.col("item_pos").isNotNull()).select(*OBSERVATION_COLUMNS)
 
     @property
-    def parsed(self) -> DataFrame:
-        """Decoded and parsed records (``key``, ``value``, ``env`` and position), cached."""
-        if self._parsed is None:
-            self._parsed = parsed_records(self.records).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
-        return self._parsed
+    def rejected(self) -> DataFrame:
+        """Records that give no observation row, with the reason."""
+        return self._items.where(F.col("reason").isNotNull()).select(
+            *RECORD_KEY, F.col("country").alias("key"), "value", "reason")
 
     def release(self) -> None:
-        if self._parsed is not None:
-            self._parsed.unpersist()
+        self._items.unpersist()
 
 
 class BatchConsumer:
@@ -132,7 +142,7 @@ class ObservationTable(BatchConsumer):
         self.path = path
 
     def consume(self, batch: Batch, batch_id: int) -> None:
-        write_batch(flatten_envelopes(batch.parsed), self.path, batch_id)
+        write_batch(batch.observations, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, self.path, OBSERVATION_SCHEMA)
@@ -151,7 +161,7 @@ class QuarantineTable(BatchConsumer):
         self.path = path
 
     def consume(self, batch: Batch, batch_id: int) -> None:
-        write_batch(reject_reasons(batch.parsed), self.path, batch_id)
+        write_batch(batch.rejected, self.path, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_all(spark, self.path, self.SCHEMA)
@@ -201,19 +211,13 @@ class RecordIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        records = distinct_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        new = Batch(self.ledger.new_records(spark, distinct_records(batch), batch_id))
         try:
-            fresh = self.ledger.new_records(spark, records, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-            batch = Batch(fresh)
-            try:
-                for consumer in self.consumers:
-                    consumer.consume(batch, batch_id)
-                self.ledger.record(fresh, batch_id)
-            finally:
-                batch.release()
-                fresh.unpersist()
+            for consumer in self.consumers:
+                consumer.consume(new, batch_id)
+            self.ledger.record(new.records, batch_id)
         finally:
-            records.unpersist()
+            new.release()
 
 
 def start_ingest(records: DataFrame, root: str, consumers: Sequence[BatchConsumer],

@@ -191,3 +191,29 @@ def test_old_and_replaced_files_are_read(spark, sf_tiny, tmp_path):
     shutil.copy(source, one)
     assert 0 < half < rows(one)
     assert rows(folder) == rows(one)
+
+
+def test_a_batch_is_kept_without_its_texts(spark, tmp_path):
+    import random
+
+    from aerolith.streaming.ingest import BatchConsumer, start_ingest
+
+    # Made-up readings with a long member that no column holds.
+    rng = random.Random(3)
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    values = [_envelope(i)[:-1] + b', "more": "' + rng.randbytes(2000).hex().encode() + b'"}' for i in range(200)]
+    source = str(tmp_path / "records")
+    spark.createDataFrame([(b"PL", v, "t", 0, i, ts, 0) for i, v in enumerate(values)], RECORD_SCHEMA).write.parquet(source)
+    store = spark.sparkContext._jsc.sc()
+    earlier = {r.id() for r in store.getRDDStorageInfo()}
+    tables = streams.IngestTables(str(tmp_path / "ingest"))
+    kept = []
+
+    class Look(BatchConsumer):
+        def consume(self, batch, batch_id):
+            kept.append(sum(r.memSize() + r.diskSize() for r in store.getRDDStorageInfo() if r.id() not in earlier))
+
+    start_ingest(streams.read_record_stream(spark, "parquet", source), tables.root, [*tables.consumers(), Look()],
+                 available_now=True).awaitTermination()
+    assert tables.observations.read(spark).count() == 200
+    assert len(kept) == 1 and 0 < kept[0] < sum(map(len, values)) / 4
