@@ -217,3 +217,21 @@ def test_a_batch_is_kept_without_its_texts(spark, tmp_path):
                  available_now=True).awaitTermination()
     assert tables.observations.read(spark).count() == 200
     assert len(kept) == 1 and 0 < kept[0] < sum(map(len, values)) / 4
+
+
+def test_records_count_once_whatever_their_items(spark, tmp_path):
+    # Made-up records: three items, none, no JSON, no key.
+    many = json.dumps({"pollution": {"list": [{"dt": i} for i in range(3)]}}).encode()
+    ts = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    values = [(b"PL", many), (b"DE", b'{"pollution": {"list": []}}'), (b"DE", b"cut {"), (None, None)]
+    rows = [(k, v, "t", 0, i, ts + dt.timedelta(seconds=i), 0) for i, (k, v) in enumerate(values)]
+    source = str(tmp_path / "records")
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(source)
+    tables = streams.run_ingest(spark, source, root=str(tmp_path / "ingest"))
+    bursts = streams.agg.bursts_from_buckets(tables.buckets.read(spark), tables.bucket_keys.read(spark), tables.gap_us)
+    assert [(r.records, r.keys) for r in bursts.collect()] == [(4, 2)]
+    hourly = {r.key: (r.records, r.value_bytes) for r in tables.hourly.read(spark).collect()}
+    assert hourly == {"PL": (1, len(many)), "DE": (2, 32), None: (1, 0)}
+    assert tables.observations.read(spark).count() == 3
+    assert sorted((r.offset, r.value, r.reason) for r in tables.quarantine.read(spark).where("value is not null").collect()) == [
+        (1, '{"pollution": {"list": []}}', "no_items"), (2, "cut {", "not_json")]
