@@ -330,6 +330,25 @@ def test_passages_of_common_parts_are_found(spark):
     assert found == pairs
 
 
+@pytest.mark.parametrize("holders", [20, 60])
+def test_edited_passages_of_common_parts_are_found(spark, holders):
+    rng = random.Random(8)
+    big = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n):
+        return [rng.choice(big) for _ in range(n)]
+
+    rows = []
+    for i in range(30):
+        passage = text(80)
+        changed = set(rng.sample(range(80), i % 3 * 4))
+        edited = ["other" if k in changed else w for k, w in enumerate(passage)]
+        rows += [(1000 * i + k, " ".join(text(30) + p + text(30)), "s") for k, p in enumerate((passage, edited))]
+        rows += [(1000 * i + k, " ".join(text(30) + (passage[:45] if k % 2 else passage[-45:]) + text(30)), "s") for k in range(2, 2 + 2 * holders)]
+    found = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, rows)).collect()}
+    assert {frozenset((1000 * i, 1000 * i + 1)) for i in range(30)} <= found
+
+
 def test_passages_with_other_words_between(spark):
     rng = random.Random(7)
     big = [f"{a}{b}" for a in WORDS for b in WORDS]
