@@ -164,15 +164,16 @@ def record_items(records: DataFrame) -> DataFrame:
     """Observation rows with the record they come from, its size and ``item_pos``.
 
     A record without items has one row, with the ``reason`` and its ``value``;
-    the text of other records is left out.
+    the text of other records is left out. Replays count once; they are removed
+    after the parse, by a hash of the text, so texts are not shuffled.
     """
-    parsed = parsed_records(records, F.octet_length("value").alias("value_bytes"))
+    parsed = parsed_records(records, F.octet_length("value").alias("value_bytes"), F.xxhash64("key", "value").alias("_text"))
     items = parsed.select("*", F.posexplode_outer("env.pollution.list").alias("item_pos", "item"))
     reason = _reject_reason()
     return items.select(
-        *RECORD_KEY, "value_bytes", "item_pos", reason.alias("reason"),
+        *RECORD_KEY, "_text", "value_bytes", "item_pos", reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("value"), *_item_columns(),
-    )
+    ).distinct().drop("_text")
 
 
 def records_to_observations(records: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 ``RecordIngest`` is a ``foreachBatch`` function. For every micro-batch it
 
-1. keeps one record per position (topic, partition, offset);
-2. drops records already landed by an earlier batch: the ledger keeps the
+1. drops records already landed by an earlier batch: the ledger keeps the
    landed offsets of every topic partition as runs of consecutive offsets,
    and a record inside a run is a replay;
+2. parses the others and keeps one record per position (topic, partition,
+   offset);
 3. hands the new records to its consumers (observation table, quarantine,
    incremental aggregates), each writing ``<path>/batch_id=<n>``;
 4. writes the ledger last.
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from aerolith.operators.records import distinct_records, record_items
+from aerolith.operators.records import record_items
 from aerolith.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, RECORD_KEY
 from aerolith.streaming.storage import batch_ids, read_all, read_batches, write_batch
 
@@ -211,7 +212,7 @@ class RecordIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = Batch(self.ledger.new_records(spark, distinct_records(batch), batch_id))
+        new = Batch(self.ledger.new_records(spark, batch, batch_id))
         try:
             for consumer in self.consumers:
                 consumer.consume(new, batch_id)

@@ -95,3 +95,11 @@ def test_replay_counts_once(spark):
 def test_reports_count_replays_once(spark, report):
     recs = _records(spark, [_envelope(), _envelope(), "no json"])
     assert sorted(map(str, report(recs.unionByName(recs)).collect())) == sorted(map(str, report(recs).collect()))
+
+
+def test_items_of_a_replayed_record_count_once(spark):
+    recs = _records(spark, [_envelope(items=2), "no json", None])
+    once = ops.record_items(recs)
+    twice = ops.record_items(recs.union(recs))
+    assert once.count() == 4
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect()))
