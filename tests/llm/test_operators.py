@@ -24,7 +24,7 @@ from aerolith.llm.line_frequency import judge_documents
 from aerolith.llm.mixture import mix_documents
 from aerolith.llm.nearest_vectors import nearest_vectors
 from aerolith.llm.queries import URL_RULES
-from aerolith.llm.repeated_passages import repeated_passages
+from aerolith.llm.repeated_passages import _align, repeated_passages
 from aerolith.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from aerolith.llm.simhash import near_duplicate_groups
 from aerolith.llm.toxicity import fit_toxicity, toxicity_score
@@ -312,6 +312,34 @@ def test_edited_passages_are_found(spark):
     assert len(found) >= 95
 
 
+def test_passages_of_texts_with_one_id(spark):
+    # Two texts have the id 1; the matches of the long one lie past the end of the short one.
+    rng = random.Random(9)
+    big = [f"{a}{b}" for a in WORDS for b in WORDS]
+
+    def text(n):
+        return [rng.choice(big) for _ in range(n)]
+
+    passage = text(80)
+    rows = [(1, " ".join(text(200) + passage), "s"), (1, " ".join(text(60)), "s"), (2, " ".join(text(30) + passage + text(30)), "s")]
+    found = repeated_passages(documents(spark, rows)).collect()
+    assert [{(r.doc_id, r.start, r.end), (r.other_id, r.other_start, r.other_end)} for r in found] == [{(1, 200, 280), (2, 30, 110)}]
+
+
+def test_mixed_up_seeds_are_no_matches():
+    # The texts share 60 words; the first match is of seeds that differ in all words.
+    a, b = np.arange(300, dtype="<u4"), np.arange(1000, 1300, dtype="<u4")
+    b[100:160] = a[200:260]
+    words = [pa.array([x.view(np.uint8).reshape(-1, 4)[:, :3].tobytes()], pa.binary()) for x in (a, b)]
+    one = pa.array([1]), pa.array([2]), *words
+    places = [pa.array([v], t) for v, t in (([10, 210, 240], pa.list_(pa.int32())), ([20, 110, 140], pa.list_(pa.int32())), ([True] * 3, pa.list_(pa.bool_())))]
+    for n, spans in ((3, [(200, 260, 100, 160)]), (1, [])):
+        batch = pa.RecordBatch.from_arrays([*one, *(pa.array([p[0].as_py()[:n]], p.type) for p in places), pa.array([0])],
+                                           ["id", "other_id", "words", "other_words", "x", "y", "alike", "skipped"])
+        found = pa.Table.from_batches(_align(50, 0.8, 1)(iter([batch]))).to_pylist()
+        assert [(r["start"], r["end"], r["other_start"], r["other_end"]) for r in found] == spans
+
+
 def test_passages_of_common_parts_are_found(spark):
     rng = random.Random(6)
     big = [f"{a}{b}" for a in WORDS for b in WORDS]
